@@ -53,17 +53,17 @@ def parse_iso_local(c: str | Column) -> Column:
 
 def parse_ymd(c: str | Column) -> Column:
     """Year-month-day text to a date; unreadable text gives null."""
-    return F.try_to_date(strip(col(c)), F.lit("yyyy-M-d"))
+    return F.try_to_date(strip(col(c)), "yyyy-M-d")
 
 
 def parse_mdy(c: str | Column) -> Column:
-    return F.try_to_date(strip(col(c)), F.lit("M/d/yyyy"))
+    return F.try_to_date(strip(col(c)), "M/d/yyyy")
 
 
 def date_from_parts(year: str | Column, month_name: str | Column, day: str | Column) -> Column:
     """A date from year, full month name and day."""
     return F.try_to_date(F.concat_ws(".", col(year).cast("string"), col(month_name),
-                                     col(day).cast("string")), F.lit("yyyy.MMMM.d"))
+                                     col(day).cast("string")), "yyyy.MMMM.d")
 
 
 def epoch_seconds(c: str | Column) -> Column:

@@ -10,6 +10,7 @@ from tessera.functions import numeric as nm
 from tessera.functions import rules
 from tessera.functions import time as tm
 from tessera.operators import ordered
+from tessera.plans._sql import exact_pct_change, exact_round_avg
 from tessera.session import work_path
 from tessera.sources.report import write_report
 from tessera.sources.tables import Tables
@@ -92,9 +93,9 @@ def summary(clean: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     rounded means rounded again, and the alignment status."""
     c = clean.filter(F.col("period").isNotNull() & F.col("shift").isNotNull()
                      & F.col("planned_value").isNotNull() & F.col("actual_value").isNotNull())
-    g = c.groupBy("period", "shift").agg(nm.round_even(F.avg("planned_value"), 2).alias("planned_average"),
-                                         nm.round_even(F.avg("actual_value"), 2).alias("actual_average"))
-    v = rules.variance_pct("actual_average", "planned_average", 2, "even")
+    g = c.groupBy("period", "shift").agg(nm.mean_round_even("planned_value", 2).alias("planned_average"),
+                                         nm.mean_round_even("actual_value", 2).alias("actual_average"))
+    v = nm.exact_pct_change_round_even("actual_average", "planned_average", 2)
     return g.select("period", "shift", v.alias("variance_pct"), "planned_average", "actual_average").withColumn(
         "status", rules.alignment_status("variance_pct", tolerance)).orderBy("period", "shift")
 
@@ -108,12 +109,10 @@ def plan_vs_actual(spark: SparkSession, root: str) -> DataFrame:
 
 
 PLAN_VS_ACTUAL_SQL = f"""
-SELECT period, shift,
-       CASE WHEN pa = 0 THEN NULL ELSE round_even((aa - pa) * 100.0 / pa, 2) END AS variance_pct,
+SELECT period, shift, {exact_pct_change('aa', 'pa', 2)} AS variance_pct,
        pa AS planned_average, aa AS actual_average,
-       CASE WHEN pa <> 0 AND abs(round_even((aa - pa) * 100.0 / pa, 2)) <= 5 THEN 'Aligned' ELSE 'Not Aligned' END
-         AS status
-FROM (SELECT period, shift, round_even(AVG(planned_value), 2) AS pa, round_even(AVG(actual_value), 2) AS aa
+       CASE WHEN abs({exact_pct_change('aa', 'pa', 2)}) <= 5 THEN 'Aligned' ELSE 'Not Aligned' END AS status
+FROM (SELECT period, shift, {exact_round_avg('planned_value', 2)} AS pa, {exact_round_avg('actual_value', 2)} AS aa
       FROM ({SHIFT_READINGS_CLEAN_SQL})
       WHERE period IS NOT NULL AND shift IS NOT NULL AND planned_value IS NOT NULL AND actual_value IS NOT NULL
       GROUP BY 1, 2)
