@@ -34,13 +34,12 @@ def read_report(spark: SparkSession, path: str, names: Sequence[str], fmt: str =
 
 
 def report_listing(spark: SparkSession, path: str, names: Sequence[str], fmt: str = "parquet") -> DataFrame:
-    """One row per written table: its name, folder, row and column counts,
-    counted by Spark from the written files."""
+    """One row per written table: its name, row and column counts, counted by
+    Spark from the written files."""
     parts = []
     for n, df in read_report(spark, path, names, fmt).items():
         parts.append(df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(n).alias("table_name"), F.lit(f"{path.rstrip('/')}/{n}").alias("location"),
-            "n_rows", F.lit(len(df.columns)).alias("n_columns")))
+            F.lit(n).alias("table_name"), "n_rows", F.lit(len(df.columns)).alias("n_columns")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

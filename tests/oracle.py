@@ -12,13 +12,19 @@ import pkgutil
 import duckdb
 
 import tessera.plans
+import tessera.sources
+import tessera.streaming
 
 
 def sql_pairs():
-    """(name, job, sql) for every job in tessera.plans that has a NAME_SQL constant."""
+    """(name, job, sql) for every job in the library that has a NAME_SQL constant."""
     out = []
-    for m in pkgutil.iter_modules(tessera.plans.__path__):
-        mod = importlib.import_module(f"tessera.plans.{m.name}")
+    mods = []
+    for pkg in (tessera.plans, tessera.sources, tessera.streaming):
+        for m in pkgutil.iter_modules(pkg.__path__):
+            mods.append(f"{pkg.__name__}.{m.name}")
+    for name in mods:
+        mod = importlib.import_module(name)
         for attr in dir(mod):
             if attr.endswith("_SQL") and isinstance(getattr(mod, attr), str):
                 name = attr[:-4].lower()
@@ -43,7 +49,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return v
+        return v + 0.0
     if isinstance(v, decimal.Decimal):
         return float(v)
     return v
