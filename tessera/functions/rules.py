@@ -45,16 +45,23 @@ def _minutes(hhmm: str) -> int:
     return int(h) * 60 + int(m)
 
 
-def assign_band(minute_of_day: str | Column, bands=PERIOD_BANDS) -> Column:
-    """Label of the band holding a minute of the day (0-1439), else null.
-    A band whose end is before its start wraps midnight."""
-    m = col(minute_of_day)
-    expr = None
-    for label, start, end in bands:
+def band_labels(bands=PERIOD_BANDS) -> list:
+    """The label of every minute of the day (index 0-1439), None between bands.
+    A band whose end is before its start wraps midnight; the first band listed
+    wins where bands overlap."""
+    out = [None] * 1440
+    for label, start, end in reversed(bands):
         s, e = _minutes(start), _minutes(end)
-        cond = (m >= s) & (m < e) if s <= e else (m >= s) | (m < e)
-        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
-    return expr
+        for m in (range(s, e) if s <= e else [*range(s, 1440), *range(0, e)]):
+            out[m] = label
+    return out
+
+
+def assign_band(minute_of_day: str | Column, bands=PERIOD_BANDS) -> Column:
+    """Label of the band holding a minute of the day (0-1439), else null: one
+    lookup in a constant per-minute array, so the minute expression is used
+    once however many bands there are."""
+    return F.get(F.lit(band_labels(bands)), col(minute_of_day))
 
 
 def assign_period(minute_of_day: str | Column, bands=PERIOD_BANDS) -> Column:
