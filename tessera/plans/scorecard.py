@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import rules
 from tessera.functions import time as tm
-from tessera.operators import ordered, relational, reshape
+from tessera.operators import ordered, profile, relational, reshape
 from tessera.plans import forecast
 from tessera.plans.volume import SCORECARD_CUTOFF, scored_volume
 from tessera.sources.tables import Tables
@@ -46,6 +46,18 @@ def hub_dim(facilities: DataFrame) -> DataFrame:
     return facilities.filter(F.col("hub_id").isNotNull()).distinct()
 
 
+def rows_with_nulls(spark: SparkSession, root: str) -> DataFrame:
+    """Facility dimension rows missing any attribute, unchanged and with repeats
+    kept; an empty string is a value, not a missing one."""
+    return profile.rows_with_nulls(Tables(spark, root).facility_dim)
+
+
+ROWS_WITH_NULLS_SQL = """
+SELECT * FROM facility_dim
+WHERE facility_id IS NULL OR facility_type IS NULL OR region_code IS NULL OR country IS NULL OR hub_id IS NULL
+"""
+
+
 def facility_hub_dim(spark: SparkSession, root: str) -> DataFrame:
     """Facilities that belong to a hub network, as distinct dimension rows."""
     return hub_dim(Tables(spark, root).facility_dim)

@@ -212,14 +212,37 @@ def cohort_durations(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_events"), F.avg(months).alias("mean_months_since_cohort")))
 
 
+def quarterly_means(snapshots: DataFrame, year: int | None = None) -> DataFrame:
+    """Rows and mean of the non-null snapshot values per quarter label, over one
+    calendar year when `year` is given (the filter reaches the Parquet scan)."""
+    s = snapshots
+    if year is not None:
+        lo = F.lit(f"{year}-01-01 00:00:00").cast("timestamp_ntz")
+        hi = F.lit(f"{year + 1}-01-01 00:00:00").cast("timestamp_ntz")
+        s = s.filter((F.col("snapshot_date") >= lo) & (F.col("snapshot_date") < hi))
+    return (s.groupBy(tm.quarter_label("snapshot_date").alias("quarter_label"))
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.avg("total_value").alias("mean_value")))
+
+
+def quarterly_mean_value(spark: SparkSession, root: str) -> DataFrame:
+    """Mean snapshot value per quarter label of 2025, every country and repeat included."""
+    return quarterly_means(Tables(spark, root).value_snapshots, 2025)
+
+
+QUARTERLY_MEAN_VALUE_SQL = """
+SELECT printf('%d-Q%d', year(snapshot_date), quarter(snapshot_date)) AS quarter_label, COUNT(*) AS n_rows,
+       AVG(total_value) AS mean_value
+FROM value_snapshots WHERE year(snapshot_date) = 2025 GROUP BY 1
+"""
+
+
 def cohort_trends(spark: SparkSession, root: str) -> DataFrame:
     """Cohort trends: event counts per week label, mean value per quarter, and
     months since each facility's first event, by month."""
     t = Tables(spark, root)
     e = t.quality_events
     weekly = e.groupBy(tm.week_label("event_date").alias("week_label")).agg(F.count(F.lit(1)).alias("n_events"))
-    quarterly = (t.value_snapshots.groupBy(tm.quarter_label("snapshot_date").alias("quarter_label"))
-                 .agg(F.count(F.lit(1)).alias("n_rows"), F.avg("total_value").alias("mean_value")))
+    quarterly = quarterly_means(t.value_snapshots)
     return _publish(spark, "cohort_trends", {"weekly_events": weekly, "quarterly_value": quarterly,
                                              "durations_by_month": cohort_durations(e)})
 
