@@ -16,8 +16,8 @@ def spark():
                       {"spark.driver.memory": "4g",
                        "spark.sql.execution.arrow.pyspark.enabled": "true"})
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tessera-tests-"))
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-tests-"))
     yield s
     s.stop()
 
