@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators import relational
 from tessera.operators.stats import exact_quantiles
 
 
@@ -133,5 +134,5 @@ def trim_outliers(df: DataFrame, cols: Sequence[str], lo: float = 0.025, hi: flo
     cond = F.lit(True)
     for i, c in enumerate(cols):
         cond = cond & F.col(c).between(F.col(f"_b{i}")[0], F.col(f"_b{i}")[1])
-    return (df.crossJoin(F.broadcast(bounds)).filter(cond)
+    return (relational.attach_row(df, bounds).filter(cond)
             .drop(*[f"_b{i}" for i in range(len(cols))]))

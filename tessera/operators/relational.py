@@ -23,6 +23,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return df
 
 
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """`df` with the columns of the single-row `one_row` (a global aggregate)
+    added to every row. The row is a scalar subquery that Spark computes once
+    and reads as a constant: no join, no shuffle of `df`."""
+    row = one_row.select(F.struct(*[F.col(f"`{c}`") for c in one_row.columns]).alias("_row")).scalar()
+    return df.withColumns({c: row[c] for c in one_row.columns})
+
+
 def not_in(c: str | Column, values: Sequence) -> Column:
     """Negated membership that keeps nulls (a null is not in the list)."""
     return ~F.coalesce(col(c).isin(*values), F.lit(False))

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators import relational
 from tessera.functions.numeric import col
 
 
@@ -64,7 +65,7 @@ def quantile_bins(df: DataFrame, c: str, labels: Sequence[str], out: str) -> Dat
         cond = F.col(c) <= F.col("_edges")[i]
         expr = F.when(cond, lab) if expr is None else expr.when(cond, lab)
     expr = (expr.otherwise(labels[-1]) if expr is not None else F.lit(labels[-1]))
-    return (df.crossJoin(F.broadcast(edges))
+    return (relational.attach_row(df, edges)
             .withColumn(out, F.when(F.col(c).isNotNull(), expr)).drop("_edges"))
 
 

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators import relational
+
 
 def value_frequencies(df: DataFrame, c: str, by: Sequence[str] = ()) -> DataFrame:
     """(by..., value, _freq) over non-null values: the pre-aggregation used by the
@@ -31,7 +33,7 @@ def exact_quantiles(df: DataFrame, c: str, probs: Sequence[float], by: Sequence[
 def _attach(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
     if by:
         return df.join(stats, list(by))
-    return df.crossJoin(F.broadcast(stats))
+    return relational.attach_row(df, stats)
 
 
 def box_stats(df: DataFrame, c: str, by: Sequence[str] = ()) -> DataFrame:
@@ -60,7 +62,7 @@ def histogram(df: DataFrame, c: str, bins: int = 10) -> DataFrame:
     st = st.filter(F.col("lo").isNotNull()).withColumn(
         "nb", F.when(F.col("lo") == F.col("hi"), 1).otherwise(bins)).withColumn(
         "w", (F.col("hi") - F.col("lo")) / bins)
-    j = vals.crossJoin(F.broadcast(st))
+    j = relational.attach_row(vals, st).filter(F.col("lo").isNotNull())
     raw = F.floor((F.col("v") - F.col("lo")) / F.col("w")).cast("int") + 1
     b0 = F.when(F.col("nb") == 1, 1).otherwise(F.least(F.greatest(raw, F.lit(1)), F.lit(bins)))
     j = j.withColumn("b", b0)
@@ -241,5 +243,5 @@ def value_shares(df: DataFrame, c: str, count_name: str = "n_rows", share_name:
     """Each non-null value's share of the non-null rows, in percent."""
     counts = df.filter(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias(count_name))
     total = counts.agg(F.sum(count_name).alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))
+    return (relational.attach_row(counts, total)
             .withColumn(share_name, F.col(count_name) * 100.0 / F.col("_total")).drop("_total"))

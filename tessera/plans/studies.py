@@ -51,7 +51,7 @@ def price_trend(orders: DataFrame, recent_from: int = TREND_RECENT_YEAR, to_year
     fits = stats.linear_fit(tagged, "year", "observed", ["fit"])
     first = yearly.agg(F.min("year").alias("y0"))
     names = orders.sparkSession.createDataFrame([("all",), ("recent",)], "fit string")
-    f = names.join(fits, "fit", "left").crossJoin(F.broadcast(first))
+    f = relational.attach_row(names.join(fits, "fit", "left"), first)
     ok = F.col("n") >= 2
     f = f.select("fit", F.when(ok, F.col("slope")).alias("slope"), F.when(ok, F.col("intercept")).alias("intercept"),
                  F.when(F.col("fit") == "all", F.col("y0")).otherwise(F.lit(recent_from)).alias("_start"))
@@ -189,7 +189,8 @@ def activity_study(spark: SparkSession, root: str) -> DataFrame:
     buffer minutes, weekday hours in long form, the weekday merge of volume
     and buffer days, and a fit of actual on forecast with its band."""
     t = Tables(spark, root)
-    counts = t.volume_facts.agg(relational.n_distinct_with_null("facility_id").alias("volume_facilities")).crossJoin(
+    counts = relational.attach_row(
+        t.volume_facts.agg(relational.n_distinct_with_null("facility_id").alias("volume_facilities")),
         t.buffer_events.agg(relational.n_distinct_with_null("facility_id").alias("buffer_facilities")))
     tables = {
         "distinct_counts": counts,

@@ -275,7 +275,7 @@ def trimmed_volume(volume: DataFrame, metric_type: str = SCORED_METRIC_TYPE,
     value counts."""
     sub = volume.filter(F.col("metric_type") == metric_type)
     b = stats.exact_quantiles(sub, "volume_metric", [lo, hi], names=["_lo", "_hi"]).drop("n")
-    return (sub.crossJoin(F.broadcast(b))
+    return (relational.attach_row(sub, b)
             .filter(F.col("volume_metric").between(F.col("_lo"), F.col("_hi"))).drop("_lo", "_hi"))
 
 
@@ -319,7 +319,7 @@ def distinct_facility_counts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     a = t.volume_facts.agg(relational.n_distinct_with_null("facility_id").cast("long").alias("volume_facilities"))
     b = t.quality_events.agg(relational.n_distinct_with_null("facility_id").cast("long").alias("quality_facilities"))
-    return a.crossJoin(b)
+    return relational.attach_row(a, b)
 
 
 DISTINCT_FACILITY_COUNTS_SQL = """
@@ -379,7 +379,7 @@ def trend_projection(volume: DataFrame) -> DataFrame:
     fits = trend_fits(volume)
     first = scored_daily(volume).agg(F.min("date").alias("d0"))
     start = F.when(F.col("fit") == "all", F.col("d0")).otherwise(F.lit(TREND_RECENT_FROM))
-    rows = (fits.crossJoin(first).withColumn("_start", start)
+    rows = (relational.attach_row(fits, first).withColumn("_start", start)
             .filter(F.col("_start").isNotNull())
             .select("fit", "slope", "intercept",
                     F.explode(F.sequence(F.col("_start"), F.lit(TREND_PROJECT_TO))).alias("date")))
