@@ -88,6 +88,21 @@ FROM c
 """
 
 
+def shift_readings_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the shift export whose time cannot be read, with their line
+    number, raw text and reason, as the ingestion sets them aside."""
+    return quarantine(Tables(spark, root).shift_readings)
+
+
+SHIFT_READINGS_QUARANTINE_SQL = """
+WITH b AS (SELECT * FROM shift_readings WHERE row_no NOT IN (SELECT row_no FROM shift_readings ORDER BY row_no LIMIT 5))
+SELECT row_no, timestamp AS raw_timestamp, 'unreadable timestamp' AS reason FROM b
+WHERE COALESCE(try_strptime(regexp_replace(timestamp, '^\\s+|\\s+$', '', 'g'), '%Y-%m-%d %H:%M:%S'),
+               try_strptime(regexp_replace(timestamp, '^\\s+|\\s+$', '', 'g'), '%Y-%m-%dT%H:%M:%S'),
+               try_strptime(regexp_replace(timestamp, '^\\s+|\\s+$', '', 'g'), '%m/%d/%Y %H:%M')) IS NULL
+"""
+
+
 def summary(clean: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Means per period and shift rounded half to even, the variance of the
     rounded means rounded again, and the alignment status."""

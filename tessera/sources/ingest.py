@@ -75,3 +75,29 @@ FROM volume_facts v
 WHERE v.facility_id IN (SELECT facility_id FROM facility_dim) AND v.volume_metric IS NOT NULL
   AND v.volume_metric >= 0 AND v.metric_type IS NOT NULL
 """
+
+
+def volume_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The raw volume rows the ingestion sets aside, each with the rules it
+    breaks (comma-separated, in rule order) and the delivery it came in;
+    repeated bad rows stay repeated."""
+    t = Tables(spark, root)
+    target = work_path(spark, "volume_ingest")
+    ingest_batch(spark, t.volume_facts, t.facility_dim, target, "volume_facts")
+    q = read_quarantine(spark, target)
+    return q.select(*VOLUME_COLUMNS, F.array_join("reasons", ",").alias("reasons"), "batch_id")
+
+
+VOLUME_QUARANTINE_SQL = """
+SELECT * FROM (
+  SELECT facility_id, volume_metric, metric_date, metric_type,
+         concat_ws(',',
+           CASE WHEN NOT EXISTS (SELECT 1 FROM facility_dim d WHERE d.facility_id = v.facility_id)
+                THEN 'unknown_facility' END,
+           CASE WHEN volume_metric IS NULL THEN 'missing_volume' END,
+           CASE WHEN volume_metric < 0 THEN 'negative_volume' END,
+           CASE WHEN metric_type IS NULL THEN 'missing_metric_type' END) AS reasons,
+         'volume_facts' AS batch_id
+  FROM volume_facts v)
+WHERE reasons <> ''
+"""
