@@ -45,11 +45,15 @@ def ingest_batch(spark: SparkSession, raw: DataFrame, facilities: DataFrame, tar
         days = valid.select("load_date").distinct()
         existing = existing.join(days, "load_date", "left_semi").select(*VOLUME_COLUMNS)
         new = relational.null_safe_join(valid, existing.withColumn("_old", F.lit(1)), list(VOLUME_COLUMNS), "left")
-        # materialise before appending: the rows are computed from the table being written
-        new = new.filter(F.col("_old").isNull()).drop("_old").checkpoint(eager=True)
+        # an append lists the table's files when it is planned and only adds new
+        # ones, so the rows can be computed from the table being appended to
+        new = new.filter(F.col("_old").isNull()).drop("_old")
     except AnalysisException:
         new = valid
-    new.write.mode("append").partitionBy("load_date").parquet(f"{target}/data")
+    # rebalance on the partition column: adaptive execution sizes the files of
+    # each day and splits a day that holds a large share of the rows
+    (new.hint("rebalance", "load_date").write.mode("append").partitionBy("load_date")
+     .parquet(f"{target}/data"))
 
 
 def read_clean(spark: SparkSession, target: str) -> DataFrame:
