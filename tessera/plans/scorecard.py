@@ -15,6 +15,8 @@ from tessera.functions import time as tm
 from tessera.operators import ordered, profile, relational, reshape
 from tessera.plans import forecast
 from tessera.plans.volume import SCORECARD_CUTOFF, scored_volume
+from tessera.session import work_path
+from tessera.sources.report import staged
 from tessera.sources.tables import Tables
 
 # Country codes of the value snapshots and the dimension's country names.
@@ -326,8 +328,14 @@ def scorecard(al: DataFrame, sla: DataFrame) -> DataFrame:
 
 
 def ops_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    """Daily operations scorecard per facility as one long numbered metric table."""
-    return scorecard(aligned(Tables(spark, root)), sla_table(spark))
+    """Daily operations scorecard per facility as one long numbered metric table.
+
+    The aligned facility-days are read three times (metric rows, SLA rows, and
+    the sample that sets the numbering's range bounds), so they are written once
+    as a table in the shared work folder and read back: one row per facility
+    and day, far smaller than the fact tables they come from."""
+    al = staged(aligned(Tables(spark, root)), work_path(spark, "ops_scorecard"))
+    return scorecard(al, sla_table(spark))
 
 
 def units_volume(units: DataFrame, ev: DataFrame) -> DataFrame:

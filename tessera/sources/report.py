@@ -44,3 +44,11 @@ def report_listing(spark: SparkSession, path: str, names: Sequence[str], fmt: st
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def staged(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` as a Parquet table at `path` and return the table read back:
+    a plan that several later steps read is computed once, and its lineage ends
+    at the written files."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
