@@ -240,8 +240,10 @@ FROM (SELECT facility_id, volume_metric, metric_date, metric_type, COUNT(*) AS k
 """
 
 
-def daily_facilities(volume: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct facilities per day (HyperLogLog++), exact row counts."""
+def daily_facilities(volume: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct facilities per day (HyperLogLog++), exact row counts.
+    rsd 0.01 keeps each day's sketch at 2^14 registers; small counts fall in
+    the sketch's linear-counting range and come out exact in practice."""
     return (volume.groupBy(F.to_date("metric_date").alias("date"))
             .agg(F.approx_count_distinct("facility_id", rsd).cast("long").alias("approx_facilities"),
                  F.count(F.lit(1)).alias("n_rows")))
