@@ -130,9 +130,10 @@ def text_describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def trim_outliers(df: DataFrame, cols: Sequence[str], lo: float = 0.025, hi: float = 0.975) -> DataFrame:
     """Rows with every listed column inside its own [lo, hi] quantile bounds,
     all bounds taken from the untrimmed table."""
-    bounds = df.agg(*[F.percentile(F.col(c), [lo, hi]).alias(f"_b{i}") for i, c in enumerate(cols)])
+    out = df
     cond = F.lit(True)
     for i, c in enumerate(cols):
-        cond = cond & F.col(c).between(F.col(f"_b{i}")[0], F.col(f"_b{i}")[1])
-    return (relational.attach_row(df, bounds).filter(cond)
-            .drop(*[f"_b{i}" for i in range(len(cols))]))
+        b = exact_quantiles(df, c, [lo, hi], names=[f"_lo{i}", f"_hi{i}"]).drop("n")
+        out = relational.attach_row(out, b)
+        cond = cond & F.col(c).between(F.col(f"_lo{i}"), F.col(f"_hi{i}"))
+    return out.filter(cond).drop(*[f"_{e}{i}" for i in range(len(cols)) for e in ("lo", "hi")])

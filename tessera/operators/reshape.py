@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators import relational
+from tessera.operators import relational, stats
 from tessera.functions.numeric import col
 
 
@@ -59,14 +59,15 @@ def quantile_bins(df: DataFrame, c: str, labels: Sequence[str], out: str) -> Dat
     edge share the lower bin. Labels go from low to high."""
     k = len(labels)
     probs = [i / k for i in range(1, k)]
-    edges = df.agg(F.percentile(F.col(c), probs).alias("_edges"))
+    edge_names = [f"_edge{i}" for i in range(len(probs))]
+    edges = stats.exact_quantiles(df, c, probs, names=edge_names).drop("n") if probs else None
     expr = None
     for i, lab in enumerate(labels[:-1]):
-        cond = F.col(c) <= F.col("_edges")[i]
+        cond = F.col(c) <= F.col(edge_names[i])
         expr = F.when(cond, lab) if expr is None else expr.when(cond, lab)
     expr = (expr.otherwise(labels[-1]) if expr is not None else F.lit(labels[-1]))
-    return (relational.attach_row(df, edges)
-            .withColumn(out, F.when(F.col(c).isNotNull(), expr)).drop("_edges"))
+    with_edges = relational.attach_row(df, edges) if edges is not None else df
+    return with_edges.withColumn(out, F.when(F.col(c).isNotNull(), expr)).drop(*edge_names)
 
 
 def metric_rows(df: DataFrame, keys: Sequence[str], catalogue: Sequence[dict],

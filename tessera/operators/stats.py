@@ -6,7 +6,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import relational
@@ -22,12 +22,61 @@ def value_frequencies(df: DataFrame, c: str, by: Sequence[str] = ()) -> DataFram
 def exact_quantiles(df: DataFrame, c: str, probs: Sequence[float], by: Sequence[str] = (),
                     names: Sequence[str] | None = None, freq: DataFrame | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation at position (n - 1) * p, with n,
-    per group. Values are counted first and weighted by their counts."""
+    per group (one row per group holding a non-null value).
+
+    No task holds a whole group. Values are counted first; the distinct values
+    are range-partitioned on (group, value) so every task sorts a balanced
+    slice; each value gets the interval of ranks it covers from a running
+    count inside its slice plus the counts of the earlier slices of its group
+    (a small table, one row per slice and group). Each value then checks the
+    two ranks around every requested position, and the few matching values per
+    group are interpolated."""
     names = names or [f"q{int(round(p * 100))}" for p in probs]
+    by = list(by)
     f = freq if freq is not None else value_frequencies(df, c, by)
-    q = f.groupBy(*by).agg(F.sum("_freq").alias("n"),
-                           F.percentile(F.col(c), list(probs), F.col("_freq")).alias("_q"))
-    return q.select(*by, "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
+    r = ranked_values(f, c, by)
+    groups = r.groupBy(*by).agg(F.max("_hi").alias("n"))
+    targets = []
+    for i, p in enumerate(probs):
+        h = (F.col("n") - 1) * F.lit(float(p))
+        fl = F.floor(h)
+        for part, k in ((1, fl + 1), (2, F.least(F.ceil(h), F.col("n") - 1) + 1)):
+            targets.append(F.struct(F.lit(i).alias("i"), F.lit(part).alias("part"), k.cast("long").alias("k"),
+                                    (h - fl).alias("frac")))
+    groups = groups.select(*by, "n", F.array(*targets).alias("_t"))
+    if by:
+        j = relational.null_safe_join(r, relational.bounded_broadcast(groups), by)
+    else:
+        j = relational.attach_row(r, groups)
+    hits = j.select(*by, "n", F.explode(F.filter("_t", lambda t: (t["k"] >= F.col("_lo")) & (t["k"] <= F.col("_hi"))))
+                    .alias("t"), F.col(c).cast("double").alias("_v"))
+    per = hits.groupBy(*by, "n", F.col("t.i").alias("i")).agg(
+        F.max(F.when(F.col("t.part") == 1, F.col("_v"))).alias("v1"),
+        F.max(F.when(F.col("t.part") == 2, F.col("_v"))).alias("v2"),
+        F.max("t.frac").alias("frac"))
+    q = F.when(F.col("frac") == 0, F.col("v1")).otherwise(
+        (F.lit(1.0) - F.col("frac")) * F.col("v1") + F.col("frac") * F.col("v2"))
+    wide = per.groupBy(*by, "n").agg(*[F.max(F.when(F.col("i") == i, q)).alias(nm) for i, nm in enumerate(names)])
+    return wide.select(*by, F.col("n").cast("long").alias("n"), *names)
+
+
+def ranked_values(freq: DataFrame, c: str, by: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
+    """Distinct values with their counts (`_freq`) and the interval of 1-based
+    ranks [_lo, _hi] they cover in ascending order within their group."""
+    by = list(by)
+    n = partitions or int(freq.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    order = [*[F.col(b).asc_nulls_first() for b in by], F.col(c).asc()]
+    ranged = freq.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    w = (Window.partitionBy("_pid", *by).orderBy(F.col(c).asc())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ranged.withColumn("_run", F.sum("_freq").over(w))
+    slices = local.groupBy("_pid", *by).agg(F.sum("_freq").alias("_cnt"))
+    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select("_pid", *by, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    j = relational.null_safe_join(local, relational.bounded_broadcast(offsets), ["_pid", *by])
+    return (j.withColumn("_hi", F.col("_off") + F.col("_run"))
+            .withColumn("_lo", F.col("_hi") - F.col("_freq") + 1)
+            .drop("_pid", "_run", "_off"))
 
 
 def _attach(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions import numeric as nm
 from tessera.functions import text as tx
 from tessera.functions import time as tm
-from tessera.operators import reshape
+from tessera.operators import relational, reshape, stats
 from tessera.session import work_path
 from tessera.sources.report import report_listing, write_report
 from tessera.sources.tables import Tables
@@ -113,7 +113,9 @@ WHERE site = 'FAC002' GROUP BY 1
 def site_week_median(spark: SparkSession, root: str) -> DataFrame:
     """Exact median of the weekly measure per site and week label."""
     d = site_weekly_detail(spark, root)
-    return d.groupBy("site", "week").agg(F.percentile("metric_b_value", 0.5).alias("median_metric_b"))
+    med = stats.exact_quantiles(d, "metric_b_value", [0.5], ["site", "week"], ["median_metric_b"]).drop("n")
+    groups = d.select("site", "week").distinct()
+    return relational.null_safe_join(groups, med, ["site", "week"], "left")
 
 
 SITE_WEEK_MEDIAN_SQL = f"""
