@@ -34,49 +34,55 @@ def exact_quantiles(df: DataFrame, c: str, probs: Sequence[float], by: Sequence[
     names = names or [f"q{int(round(p * 100))}" for p in probs]
     by = list(by)
     f = freq if freq is not None else value_frequencies(df, c, by)
-    r = ranked_values(f, c, by)
-    groups = r.groupBy(*by).agg(F.max("_hi").alias("n"))
-    targets = []
+    r, sizes = rank_intervals(f, c, by)
+    n = F.col("n")
+    targets, fracs = [], []
     for i, p in enumerate(probs):
-        h = (F.col("n") - 1) * F.lit(float(p))
+        h = (n - 1) * F.lit(float(p))
         fl = F.floor(h)
-        for part, k in ((1, fl + 1), (2, F.least(F.ceil(h), F.col("n") - 1) + 1)):
-            targets.append(F.struct(F.lit(i).alias("i"), F.lit(part).alias("part"), k.cast("long").alias("k"),
-                                    (h - fl).alias("frac")))
-    groups = groups.select(*by, "n", F.array(*targets).alias("_t"))
+        fracs.append(h - fl)
+        for part, k in ((1, fl + 1), (2, F.least(F.ceil(h), n - 1) + 1)):
+            targets.append(F.struct(F.lit(i * 2 + part - 1).alias("slot"), k.cast("long").alias("k")))
+    groups = sizes.select(*by, "n", F.array(*targets).alias("_t"))
     if by:
         j = relational.null_safe_join(r, relational.bounded_broadcast(groups), by)
     else:
         j = relational.attach_row(r, groups)
-    hits = j.select(*by, "n", F.explode(F.filter("_t", lambda t: (t["k"] >= F.col("_lo")) & (t["k"] <= F.col("_hi"))))
-                    .alias("t"), F.col(c).cast("double").alias("_v"))
-    per = hits.groupBy(*by, "n", F.col("t.i").alias("i")).agg(
-        F.max(F.when(F.col("t.part") == 1, F.col("_v"))).alias("v1"),
-        F.max(F.when(F.col("t.part") == 2, F.col("_v"))).alias("v2"),
-        F.max("t.frac").alias("frac"))
-    q = F.when(F.col("frac") == 0, F.col("v1")).otherwise(
-        (F.lit(1.0) - F.col("frac")) * F.col("v1") + F.col("frac") * F.col("v2"))
-    wide = per.groupBy(*by, "n").agg(*[F.max(F.when(F.col("i") == i, q)).alias(nm) for i, nm in enumerate(names)])
-    return wide.select(*by, F.col("n").cast("long").alias("n"), *names)
-
-
-def ranked_values(freq: DataFrame, c: str, by: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
+    hit = F.filter("_t", lambda t: (t["k"] >= F.col("_lo")) & (t["k"] <= F.col("_hi")))
+    hits = (j.select(*by, "n", F.explode(hit).alias("_h"), F.col(c).cast("double").alias("_v"))
+            .withColumn("slot", F.col("_h.slot")))
+    slots = [F.max(F.when(F.col("slot") == s, F.col("_v"))).alias(f"_s{s}") for s in range(2 * len(probs))]
+    wide = hits.groupBy(*by, "n").agg(*slots)
+    out = []
+    for i, nm in enumerate(names):
+        v1, v2, fr = F.col(f"_s{2 * i}"), F.col(f"_s{2 * i + 1}"), fracs[i]
+        out.append(F.when(fr == 0, v1).otherwise((F.lit(1.0) - fr) * v1 + fr * v2).alias(nm))
+    return wide.select(*by, n.cast("long").alias("n"), *out)
+
+
+def rank_intervals(freq: DataFrame, c: str, by: Sequence[str] = (),
+                   partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Distinct values with their counts (`_freq`) and the interval of 1-based
-    ranks [_lo, _hi] they cover in ascending order within their group."""
+    ranks [_lo, _hi] they cover in ascending order within their group, and the
+    size `n` of each group. Both come from one range partitioning: a running
+    count inside each slice, plus the counts of the group's earlier slices,
+    taken from a table of one row per slice and group."""
     by = list(by)
-    n = partitions or int(freq.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    parts = partitions or int(freq.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     order = [*[F.col(b).asc_nulls_first() for b in by], F.col(c).asc()]
-    ranged = freq.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = freq.repartitionByRange(parts, *order).withColumn("_pid", F.spark_partition_id())
+    slices = ranged.groupBy("_pid", *by).agg(F.sum("_freq").alias("_cnt"))
+    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select("_pid", *by, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    sizes = slices.groupBy(*by).agg(F.sum("_cnt").alias("n"))
     w = (Window.partitionBy("_pid", *by).orderBy(F.col(c).asc())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumn("_run", F.sum("_freq").over(w))
-    slices = local.groupBy("_pid", *by).agg(F.sum("_freq").alias("_cnt"))
-    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.select("_pid", *by, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
     j = relational.null_safe_join(local, relational.bounded_broadcast(offsets), ["_pid", *by])
-    return (j.withColumn("_hi", F.col("_off") + F.col("_run"))
-            .withColumn("_lo", F.col("_hi") - F.col("_freq") + 1)
-            .drop("_pid", "_run", "_off"))
+    ranked = (j.withColumn("_hi", F.col("_off") + F.col("_run"))
+              .withColumn("_lo", F.col("_hi") - F.col("_freq") + 1)
+              .drop("_pid", "_run", "_off"))
+    return ranked, sizes
 
 
 def _attach(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
