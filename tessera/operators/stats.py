@@ -45,7 +45,9 @@ def exact_quantiles(df: DataFrame, c: str, probs: Sequence[float], by: Sequence[
             targets.append(F.struct(F.lit(i * 2 + part - 1).alias("slot"), k.cast("long").alias("k")))
     groups = sizes.select(*by, "n", F.array(*targets).alias("_t"))
     if by:
-        j = relational.null_safe_join(r, relational.bounded_broadcast(groups), by)
+        # groups is small but the end of the ranking plan: adaptive execution
+        # broadcasts it from its measured size, with no extra job to count it
+        j = relational.null_safe_join(r, groups, by)
     else:
         j = relational.attach_row(r, groups)
     hit = F.filter("_t", lambda t: (t["k"] >= F.col("_lo")) & (t["k"] <= F.col("_hi")))
@@ -78,7 +80,7 @@ def rank_intervals(freq: DataFrame, c: str, by: Sequence[str] = (),
     w = (Window.partitionBy("_pid", *by).orderBy(F.col(c).asc())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumn("_run", F.sum("_freq").over(w))
-    j = relational.null_safe_join(local, relational.bounded_broadcast(offsets), ["_pid", *by])
+    j = relational.null_safe_join(local, offsets, ["_pid", *by])
     ranked = (j.withColumn("_hi", F.col("_off") + F.col("_run"))
               .withColumn("_lo", F.col("_hi") - F.col("_freq") + 1)
               .drop("_pid", "_run", "_off"))
