@@ -129,11 +129,15 @@ def text_describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def trim_outliers(df: DataFrame, cols: Sequence[str], lo: float = 0.025, hi: float = 0.975) -> DataFrame:
     """Rows with every listed column inside its own [lo, hi] quantile bounds,
-    all bounds taken from the untrimmed table."""
-    out = df
+    all bounds taken from the untrimmed table. The columns are ranked together
+    in one pass (long form, one group per column)."""
+    long = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("_col"), F.col(c).cast("double").alias("_v"))
+                                        for i, c in enumerate(cols)])))
+    q = exact_quantiles(long, "_v", [lo, hi], ["_col"], ["_lo", "_hi"])
+    bounds = q.agg(*[F.max(F.when(F.col("_col") == i, F.col(e))).alias(f"{e}{i}")
+                     for i in range(len(cols)) for e in ("_lo", "_hi")])
     cond = F.lit(True)
     for i, c in enumerate(cols):
-        b = exact_quantiles(df, c, [lo, hi], names=[f"_lo{i}", f"_hi{i}"]).drop("n")
-        out = relational.attach_row(out, b)
         cond = cond & F.col(c).between(F.col(f"_lo{i}"), F.col(f"_hi{i}"))
-    return out.filter(cond).drop(*[f"_{e}{i}" for i in range(len(cols)) for e in ("lo", "hi")])
+    return (relational.attach_row(df, bounds).filter(cond)
+            .drop(*[f"{e}{i}" for i in range(len(cols)) for e in ("_lo", "_hi")]))
