@@ -1,14 +1,19 @@
 """A keyed table maintained by merging batches into it.
 
-The table lives in one folder of the shared file system as successive Parquet
-snapshots (`v=<n>`), and a log (`_log`, one small JSON file per commit) that
-records each snapshot's version and the id of the batch that produced it. A
-snapshot only counts once its log entry exists, so a merge that stops half way
-leaves the previous state intact and can simply be run again; a batch whose id
-is already in the log is skipped, so re-delivered batches apply once.
-
-Each merge reads the current snapshot, unions the batch, reduces the union to
-one row per key with the caller's `combine`, and writes the next snapshot.
+The table lives in one folder of the shared file system as numbered Parquet
+parts (`v=<n>`) and a log (`_log`, one small JSON file per commit) recording
+each part's number, kind and the id of the batch that produced it. A part
+counts only once its log entry exists, so a merge that stops half way leaves
+the table as it was and can simply be run again; a batch whose id is already
+in the log is skipped, so re-delivered batches apply once.
+
+A merge writes only the batch, reduced to one row per key with the caller's
+`combine` (a 'delta' part): its cost follows the batch, not the table. Reading
+takes the latest 'base' part and the deltas after it and reduces their union
+with the same `combine`, which must be associative per key (latest row,
+sums, flags, sets). Every `compact_every` deltas the reduced table is written
+as a new base, so a read never combines more than that many deltas. Parts
+older than the latest base are no longer read. One writer at a time.
 """
 
 from __future__ import annotations
@@ -19,52 +24,84 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-LOG_SCHEMA = "version long, batch_id string"
+LOG_SCHEMA = "version long, batch_id string, kind string"
+Combine = Callable[[DataFrame], DataFrame]
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], combine: Combine | None = None,
+                 compact_every: int = 8):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.combine = combine
+        self.compact_every = compact_every
 
-    def _log(self) -> DataFrame | None:
+    def _entries(self) -> list:
         try:
-            return self.spark.read.schema(LOG_SCHEMA).json(f"{self.path}/_log")
+            log = self.spark.read.schema(LOG_SCHEMA).json(f"{self.path}/_log")
         except AnalysisException:
-            return None
+            return []
+        # one small row per commit
+        return log.collect()
 
-    def _latest(self) -> tuple[int, set[str]]:
-        log = self._log()
-        if log is None:
-            return 0, set()
-        rows = log.collect()
-        if not rows:
-            return 0, set()
-        return max(r["version"] for r in rows), {r["batch_id"] for r in rows}
+    def _part(self, version: int) -> str:
+        return f"{self.path}/v={version:08d}"
+
+    def _live(self, entries: list) -> tuple[int | None, list[int]]:
+        """The latest base (None before the first compaction) and the deltas
+        committed after it, in version order."""
+        bases = [e["version"] for e in entries if e["kind"] == "base"]
+        base = max(bases) if bases else None
+        deltas = sorted(e["version"] for e in entries if e["kind"] == "delta" and e["version"] > (base or 0))
+        return base, deltas
 
     def applied(self) -> set[str]:
-        return self._latest()[1]
+        return {e["batch_id"] for e in self._entries()}
+
+    def _combined(self, versions: list[int], combine: Combine | None) -> DataFrame:
+        parts = [self.spark.read.parquet(self._part(v)) for v in versions]
+        if len(parts) == 1:
+            return parts[0]
+        if combine is None:
+            raise ValueError("reading several parts needs the table's combine function")
+        u = parts[0]
+        for p in parts[1:]:
+            u = u.unionByName(p)
+        return combine(u)
 
     def read(self) -> DataFrame | None:
-        version, _ = self._latest()
-        if version == 0:
+        base, deltas = self._live(self._entries())
+        live = ([base] if base else []) + deltas
+        if not live:
             return None
-        return self.spark.read.parquet(f"{self.path}/v={version:08d}")
+        return self._combined(live, self.combine)
 
-    def merge(self, batch: DataFrame, batch_id: str, combine: Callable[[DataFrame], DataFrame]) -> bool:
+    def _commit(self, version: int, batch_id: str, kind: str) -> None:
+        (self.spark.createDataFrame([(version, str(batch_id), kind)], LOG_SCHEMA).coalesce(1)
+         .write.mode("append").json(f"{self.path}/_log"))
+
+    def merge(self, batch: DataFrame, batch_id: str, combine: Combine | None = None) -> bool:
         """Merge `batch` unless `batch_id` was applied before. Returns True when merged."""
-        version, done = self._latest()
-        if batch_id in done:
+        combine = combine or self.combine
+        self.combine = combine
+        entries = self._entries()
+        if batch_id in {e["batch_id"] for e in entries}:
             return False
-        current = self.read() if version else None
-        union = batch if current is None else current.unionByName(batch)
-        nxt = version + 1
-        combine(union).write.mode("overwrite").parquet(f"{self.path}/v={nxt:08d}")
-        (self.spark.createDataFrame([(nxt, str(batch_id))], LOG_SCHEMA).coalesce(1)
-         .write.mode("append").json(f"{self.path}/_log"))
+        nxt = max((e["version"] for e in entries), default=0) + 1
+        combine(batch).write.mode("overwrite").parquet(self._part(nxt))
+        self._commit(nxt, batch_id, "delta")
+        base, deltas = self._live(entries)
+        deltas = deltas + [nxt]
+        if len(deltas) >= self.compact_every:
+            self.compact(([base] if base else []) + deltas, nxt + 1)
         return True
 
+    def compact(self, live: list[int], version: int) -> None:
+        """Write the reduced table as a new base part."""
+        self._combined(live, self.combine).write.mode("overwrite").parquet(self._part(version))
+        self._commit(version, f"compact-{version}", "base")
+
 
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row with the greatest `order` values (nulls lose)."""

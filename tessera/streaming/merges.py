@@ -25,13 +25,16 @@ def merge_forecasts(table: KeyedTable, batch: DataFrame, batch_id: str) -> bool:
     on the update time are broken by the remaining columns (greatest first,
     nulls losing), a total order, so the table is the same however the input is
     split into batches and in whatever order they arrive."""
-    rows = batch.select(*FORECAST_COLUMNS)
+    return table.merge(batch.select(*FORECAST_COLUMNS), batch_id, latest_forecasts)
+
+
+def latest_forecasts(u: DataFrame) -> DataFrame:
     order = ["last_update_date"] + [c for c in FORECAST_COLUMNS if c not in FORECAST_KEY and c != "last_update_date"]
-    return table.merge(rows, batch_id, lambda u: latest_by(u, FORECAST_KEY, order))
+    return latest_by(u, FORECAST_KEY, order)
 
 
 def forecast_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, FORECAST_KEY)
+    return KeyedTable(spark, path, FORECAST_KEY, latest_forecasts)
 
 
 def forecast_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +84,7 @@ def approval_view(stored: DataFrame) -> DataFrame:
 
 def event_approval_merge(spark: SparkSession, root: str) -> DataFrame:
     """One row per quality event id recording whether any review approved it."""
-    t = KeyedTable(spark, work_path(spark, "event_approval"), ["event_id"])
+    t = KeyedTable(spark, work_path(spark, "event_approval"), ["event_id"], combine_approvals)
     merge_statuses(t, Tables(spark, root).event_status, "event_status")
     return approval_view(t.read())
 
@@ -122,7 +125,7 @@ def run_view(stored: DataFrame) -> DataFrame:
 
 def performance_run_merge(spark: SparkSession, root: str) -> DataFrame:
     """One row per reported process run, averaging repeated reports as they arrive."""
-    t = KeyedTable(spark, work_path(spark, "performance_runs"), RUN_KEY)
+    t = KeyedTable(spark, work_path(spark, "performance_runs"), RUN_KEY, combine_runs)
     merge_runs(t, Tables(spark, root).performance_log, "performance_log")
     return run_view(t.read())
 

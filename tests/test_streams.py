@@ -105,10 +105,16 @@ def test_merges_in_batches_match_one_merge(spark, root, job):
         src, keys, merge, view = t.performance_log, merges.RUN_KEY, merges.merge_runs, merges.run_view
     whole = KeyedTable(spark, work_path(spark, f"test_{job}_whole"), keys)
     merge(whole, src, "all")
-    split = KeyedTable(spark, work_path(spark, f"test_{job}_split"), keys)
+    # compaction every two batches: the result mixes a compacted base and a delta
+    split = KeyedTable(spark, work_path(spark, f"test_{job}_split"), keys, compact_every=2)
     batches = parts(src, 3)
     for i in (2, 0, 1):
         assert merge(split, batches[i], f"b{i}")
     # a batch delivered again is skipped
     assert not merge(split, batches[0], "b0")
     assert same_rows(view(split.read()), view(whole.read()), list(keys))
+    kinds = sorted(e["kind"] for e in split._entries())
+    assert kinds == ["base", "delta", "delta", "delta"]
+    # a fresh handle on the same folder reads the same table
+    again = KeyedTable(spark, split.path, keys, split.combine)
+    assert same_rows(view(again.read()), view(whole.read()), list(keys))
