@@ -10,14 +10,17 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str = "local[*]", app: str = "tessera", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
-    """A session with adaptive execution, UTC and no web UI."""
+    """A session with adaptive execution, UTC, no web UI, and RocksDB for
+    streaming state (state beyond memory spills to local disk)."""
     b = (SparkSession.builder.master(master).appName(app)
          .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
          .config("spark.sql.adaptive.enabled", "true")
          .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
          .config("spark.sql.adaptive.skewJoin.enabled", "true")
          .config("spark.sql.session.timeZone", "UTC")
-         .config("spark.ui.enabled", "false"))
+         .config("spark.ui.enabled", "false")
+         .config("spark.sql.streaming.stateStore.providerClass",
+                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     for k, v in (extra or {}).items():
         b = b.config(k, v)
     return b.getOrCreate()
