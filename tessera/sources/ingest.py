@@ -35,9 +35,7 @@ def ingest_batch(spark: SparkSession, raw: DataFrame, facilities: DataFrame, tar
     table, compared only against the load dates the batch touches, so re-running
     a batch, or delivering rows twice, adds nothing."""
     checked = rule_failures(raw, facilities)
-    bad = checked.filter(F.size("reasons") > 0).withColumn("batch_id", F.lit(batch_id))
-    (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-     .parquet(f"{target}/_quarantine"))
+    write_quarantine(checked, target, batch_id)
     valid = (checked.filter(F.size("reasons") == 0).select(*VOLUME_COLUMNS).distinct()
              .withColumn("load_date", F.to_date("metric_date")))
     try:
@@ -56,6 +54,14 @@ def ingest_batch(spark: SparkSession, raw: DataFrame, facilities: DataFrame, tar
      .parquet(f"{target}/data"))
 
 
+def write_quarantine(checked: DataFrame, target: str, batch_id: str) -> None:
+    """Write the rows of a checked delivery that break a rule to
+    `target/_quarantine`, replacing that delivery's earlier rejects."""
+    bad = checked.filter(F.size("reasons") > 0).withColumn("batch_id", F.lit(batch_id))
+    (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+     .parquet(f"{target}/_quarantine"))
+
+
 def read_clean(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(CLEAN_SCHEMA).parquet(f"{target}/data")
 
@@ -86,8 +92,8 @@ def volume_quarantine(spark: SparkSession, root: str) -> DataFrame:
     breaks (comma-separated, in rule order) and the delivery it came in;
     repeated bad rows stay repeated."""
     t = Tables(spark, root)
-    target = work_path(spark, "volume_ingest")
-    ingest_batch(spark, t.volume_facts, t.facility_dim, target, "volume_facts")
+    target = work_path(spark, "volume_quarantine")
+    write_quarantine(rule_failures(t.volume_facts, t.facility_dim), target, "volume_facts")
     q = read_quarantine(spark, target)
     return q.select(*VOLUME_COLUMNS, F.array_join("reasons", ",").alias("reasons"), "batch_id")
 
