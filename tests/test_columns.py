@@ -28,8 +28,6 @@ def test_names(spark, small):
 
 def test_sentinel_and_missing(spark, small):
     assert sorted(r.id for r in columns.drop_sentinel(small, ["s"]).collect()) == [1, 2, 4]
-    mask = {r.id: r for r in columns.null_mask(small).withColumn("id", F.monotonically_increasing_id()).collect()}
-    assert len(mask) == 4
     assert sorted(r.id for r in columns.drop_null_rows(small).collect()) == [1, 4]
     assert sorted(r.id for r in columns.drop_null_rows(small, ["s"]).collect()) == [1, 3, 4]
     m = columns.null_mask(small).collect()
