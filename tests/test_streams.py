@@ -118,3 +118,20 @@ def test_merges_in_batches_match_one_merge(spark, root, job):
     # a fresh handle on the same folder reads the same table
     again = KeyedTable(spark, split.path, keys, split.combine)
     assert same_rows(view(again.read()), view(whole.read()), list(keys))
+
+
+def test_merge_stopped_half_way_leaves_table_unchanged(spark, sf001):
+    src = Tables(spark, sf001).event_status
+    b = parts(src, 2)
+    t = KeyedTable(spark, work_path(spark, "test_half_merge"), ["event_id"], merges.combine_approvals)
+    assert merges.merge_statuses(t, b[0], "b0")
+    before = merges.approval_view(t.read())
+    # a part written without its log entry, as when a merge stops before committing
+    merges.approval_partials(b[1]).write.parquet(f"{t.path}/v=00000002")
+    assert same_rows(merges.approval_view(t.read()), before, ["event_id"])
+    assert t.applied() == {"b0"}
+    # running the batch again overwrites the uncommitted part and applies it once
+    assert merges.merge_statuses(t, b[1], "b1")
+    assert not merges.merge_statuses(t, b[1], "b1")
+    whole = merges.approval_view(merges.combine_approvals(merges.approval_partials(src)))
+    assert same_rows(merges.approval_view(t.read()), whole, ["event_id"])
