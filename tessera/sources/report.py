@@ -4,17 +4,20 @@ report), and read back."""
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def write_report(tables: Mapping[str, DataFrame], path: str, fmt: str = "parquet",
-                 mode: str = "overwrite", options: Mapping[str, str] | None = None) -> dict[str, str]:
+                 mode: str = "overwrite", options: Mapping[str, str] | None = None,
+                 concurrent: int = 4) -> dict[str, str]:
     """Write each table to `path/<name>`; returns the folder of each table.
-    CSV output gets a header line."""
-    out = {}
-    for name, df in tables.items():
+    CSV output gets a header line. The tables are independent, so up to
+    `concurrent` of their write jobs are submitted at once and share the
+    cluster; an error in any write is raised."""
+    def write(name: str, df: DataFrame) -> str:
         w = df.write.format(fmt).mode(mode)
         if fmt == "csv":
             w = w.option("header", "true")
@@ -22,8 +25,13 @@ def write_report(tables: Mapping[str, DataFrame], path: str, fmt: str = "parquet
             w = w.option(k, v)
         target = f"{path.rstrip('/')}/{name}"
         w.save(target)
-        out[name] = target
-    return out
+        return target
+
+    if concurrent <= 1 or len(tables) <= 1:
+        return {name: write(name, df) for name, df in tables.items()}
+    with ThreadPoolExecutor(max_workers=min(concurrent, len(tables))) as pool:
+        futures = {name: pool.submit(write, name, df) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def read_report(spark: SparkSession, path: str, names: Sequence[str], fmt: str = "parquet") -> dict[str, DataFrame]:
