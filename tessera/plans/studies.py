@@ -40,6 +40,64 @@ FROM customer GROUP BY 1
 """
 
 
+TOP_PARTS = 10
+
+
+def part_revenue(lineitem: DataFrame, part: DataFrame, k: int = TOP_PARTS) -> DataFrame:
+    """The k parts with the largest net revenue (extended price less discount),
+    ranked 1..k with ties broken by part key, with their names. Revenue is
+    summed per part before the top-k, so each task keeps only its k best."""
+    rev = lineitem.groupBy(F.col("l_partkey").alias("part_key")).agg(
+        F.sum(F.col("l_extendedprice") * (F.lit(1.0) - F.col("l_discount"))).alias("revenue"),
+        F.count(F.lit(1)).alias("n_lines"))
+    top = relational.top_k(rev, [F.col("revenue").desc_nulls_last(), F.col("part_key").asc_nulls_last()], k)
+    names = part.select(F.col("p_partkey").alias("part_key"), F.col("p_name").alias("part_name"))
+    return top.join(names, "part_key", "left").select("rank", "part_key", "part_name", "revenue", "n_lines")
+
+
+def top_parts_by_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """The ten parts with the largest net line-item revenue."""
+    t = Tables(spark, root)
+    return part_revenue(t.lineitem, t.part)
+
+
+TOP_PARTS_BY_REVENUE_SQL = """
+SELECT r.rank, r.part_key, p.p_name AS part_name, r.revenue, r.n_lines
+FROM (SELECT CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, part_key ASC NULLS LAST) AS INTEGER) AS rank,
+             part_key, revenue, n_lines
+      FROM (SELECT l_partkey AS part_key, SUM(l_extendedprice * (1.0 - l_discount)) AS revenue, COUNT(*) AS n_lines
+            FROM lineitem GROUP BY 1)) r
+LEFT JOIN part p ON p.p_partkey = r.part_key
+WHERE r.rank <= 10
+"""
+
+
+def sales_tables(orders: DataFrame, lineitem: DataFrame, part: DataFrame, customer: DataFrame,
+                 nation: DataFrame) -> dict[str, DataFrame]:
+    """The sales profile: order value summary, top parts by revenue, orders per
+    market segment, and box statistics of order value per nation and month."""
+    summary = orders.agg(F.count(F.lit(1)).alias("n_orders"), F.count_distinct("o_custkey").alias("n_customers"),
+                         F.avg("o_totalprice").alias("mean_value"), F.min("o_totalprice").alias("min_value"),
+                         F.max("o_totalprice").alias("max_value"))
+    cust = customer.select(F.col("c_custkey").alias("o_custkey"), "c_mktsegment", "c_nationkey")
+    placed = orders.join(cust, "o_custkey", "left")
+    segments = placed.groupBy("c_mktsegment").agg(F.count(F.lit(1)).alias("n_orders"),
+                                                  F.avg("o_totalprice").alias("mean_value"))
+    nations = nation.select(F.col("n_nationkey").alias("c_nationkey"), F.col("n_name").alias("nation"))
+    by_place = (placed.join(nations, "c_nationkey", "left")
+                .withColumn("month", F.date_format("o_orderdate", "yyyy-MM")))
+    spread = stats.box_stats(by_place, "o_totalprice", ["nation", "month"])
+    return {"order_summary": summary, "top_parts": part_revenue(lineitem, part),
+            "segment_orders": segments, "nation_month_spread": spread}
+
+
+def sales_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Sales profile over orders, line items, parts, customers and nations,
+    written as one named set of tables; returns their listing."""
+    t = Tables(spark, root)
+    return _publish(spark, "sales_profile", sales_tables(t.orders, t.lineitem, t.part, t.customer, t.nation))
+
+
 def price_trend(orders: DataFrame, recent_from: int = TREND_RECENT_YEAR, to_year: int = PROJECT_TO_YEAR) -> DataFrame:
     """Yearly mean order value with two least-squares lines (all years; years
     from `recent_from`), each projected from its first year to `to_year`."""
