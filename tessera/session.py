@@ -49,3 +49,10 @@ def work_path(spark: SparkSession, name: str, fresh: bool = True) -> str:
     checkpoints; a fresh unique folder per call unless fresh is False."""
     base = f"{checkpoint_root(spark)}/tessera/{name}"
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

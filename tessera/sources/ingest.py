@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tessera.operators import relational
-from tessera.session import work_path
+from tessera.session import path_exists, work_path
 from tessera.sources.tables import SCHEMAS, Tables
 
 VOLUME_COLUMNS = ("facility_id", "volume_metric", "metric_date", "metric_type")
 CLEAN_SCHEMA = SCHEMAS["volume_facts"] + ", load_date date"
+QUARANTINE_SCHEMA = SCHEMAS["volume_facts"] + ", reasons array<string>, batch_id string"
 
 
 def rule_failures(raw: DataFrame, known: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def ingest_batch(spark: SparkSession, raw: DataFrame, facilities: DataFrame, tar
     """Validate one delivery and add its new distinct valid rows to `target`.
 
     Quarantined rows go to `target/_quarantine` with their reasons and batch id
-    (replaced when the batch is re-run). New rows are those not already in the
+    (written once per batch id). New rows are those not already in the
     table, compared only against the load dates the batch touches, so re-running
     a batch, or delivering rows twice, adds nothing."""
     checked = rule_failures(raw, facilities)
@@ -56,10 +57,14 @@ def ingest_batch(spark: SparkSession, raw: DataFrame, facilities: DataFrame, tar
 
 def write_quarantine(checked: DataFrame, target: str, batch_id: str) -> None:
     """Write the rows of a checked delivery that break a rule to
-    `target/_quarantine`, replacing that delivery's earlier rejects."""
-    bad = checked.filter(F.size("reasons") > 0).withColumn("batch_id", F.lit(batch_id))
-    (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-     .parquet(f"{target}/_quarantine"))
+    `target/_quarantine/batch_id=<id>`, once per delivery: a delivery whose
+    rejects were committed before (the folder holds Spark's _SUCCESS marker)
+    is skipped, and nothing already written is replaced."""
+    folder = f"{target}/_quarantine/batch_id={batch_id}"
+    spark = checked.sparkSession
+    if path_exists(spark, f"{folder}/_SUCCESS"):
+        return
+    checked.filter(F.size("reasons") > 0).write.mode("append").parquet(folder)
 
 
 def read_clean(spark: SparkSession, target: str) -> DataFrame:
@@ -67,7 +72,7 @@ def read_clean(spark: SparkSession, target: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/_quarantine")
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{target}/_quarantine")
 
 
 def volume_ingest(spark: SparkSession, root: str) -> DataFrame:

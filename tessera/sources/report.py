@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 
 def write_report(tables: Mapping[str, DataFrame], path: str, fmt: str = "parquet",
-                 mode: str = "overwrite", options: Mapping[str, str] | None = None,
+                 mode: str = "errorifexists", options: Mapping[str, str] | None = None,
                  concurrent: int = 4) -> dict[str, str]:
     """Write each table to `path/<name>`; returns the folder of each table.
-    CSV output gets a header line. The tables are independent, so up to
-    `concurrent` of their write jobs are submitted at once and share the
-    cluster; an error in any write is raised."""
+    CSV output gets a header line. By default a table that already exists is
+    an error, never replaced; pass mode="overwrite" to replace. The tables
+    are independent, so up to `concurrent` of their write jobs are submitted
+    at once and share the cluster; an error in any write is raised."""
     def write(name: str, df: DataFrame) -> str:
         w = df.write.format(fmt).mode(mode)
         if fmt == "csv":
@@ -58,5 +59,5 @@ def staged(df: DataFrame, path: str) -> DataFrame:
     """Write `df` as a Parquet table at `path` and return the table read back:
     a plan that several later steps read is computed once, and its lineage ends
     at the written files."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -1,11 +1,12 @@
 """A keyed table maintained by merging batches into it.
 
-The table lives in one folder of the shared file system as numbered Parquet
-parts (`v=<n>`) and a log (`_log`, one small JSON file per commit) recording
-each part's number, kind and the id of the batch that produced it. A part
-counts only once its log entry exists, so a merge that stops half way leaves
-the table as it was and can simply be run again; a batch whose id is already
-in the log is skipped, so re-delivered batches apply once.
+The table lives in one folder of the shared file system as Parquet parts
+(`v=<n>-<unique id>`) and a log (`_log`, one small JSON file per commit)
+recording each part's number, folder, kind and the id of the batch that
+produced it. A part counts only once its log entry exists, so a merge that
+stops half way leaves the table as it was and can simply be run again (the
+unfinished part is never read, and nothing is overwritten); a batch whose id
+is already in the log is skipped, so re-delivered batches apply once.
 
 A merge writes only the batch, reduced to one row per key with the caller's
 `combine` (a 'delta' part): its cost follows the batch, not the table. Reading
@@ -18,13 +19,14 @@ older than the latest base are no longer read. One writer at a time.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-LOG_SCHEMA = "version long, batch_id string, kind string"
+LOG_SCHEMA = "version long, batch_id string, kind string, part string"
 Combine = Callable[[DataFrame], DataFrame]
 
 
@@ -45,8 +47,8 @@ class KeyedTable:
         # one small row per commit
         return log.collect()
 
-    def _part(self, version: int) -> str:
-        return f"{self.path}/v={version:08d}"
+    def _new_part(self, version: int) -> str:
+        return f"v={version:08d}-{uuid.uuid4().hex}"
 
     def _live(self, entries: list) -> tuple[int | None, list[int]]:
         """The latest base (None before the first compaction) and the deltas
@@ -60,7 +62,8 @@ class KeyedTable:
         return {e["batch_id"] for e in self._entries()}
 
     def _combined(self, versions: list[int], combine: Combine | None) -> DataFrame:
-        parts = [self.spark.read.parquet(self._part(v)) for v in versions]
+        where = {e["version"]: e["part"] for e in self._entries()}
+        parts = [self.spark.read.parquet(f"{self.path}/{where[v]}") for v in versions]
         if len(parts) == 1:
             return parts[0]
         if combine is None:
@@ -77,8 +80,8 @@ class KeyedTable:
             return None
         return self._combined(live, self.combine)
 
-    def _commit(self, version: int, batch_id: str, kind: str) -> None:
-        (self.spark.createDataFrame([(version, str(batch_id), kind)], LOG_SCHEMA).coalesce(1)
+    def _commit(self, version: int, batch_id: str, kind: str, part: str) -> None:
+        (self.spark.createDataFrame([(version, str(batch_id), kind, part)], LOG_SCHEMA).coalesce(1)
          .write.mode("append").json(f"{self.path}/_log"))
 
     def merge(self, batch: DataFrame, batch_id: str, combine: Combine | None = None) -> bool:
@@ -89,8 +92,9 @@ class KeyedTable:
         if batch_id in {e["batch_id"] for e in entries}:
             return False
         nxt = max((e["version"] for e in entries), default=0) + 1
-        combine(batch).write.mode("overwrite").parquet(self._part(nxt))
-        self._commit(nxt, batch_id, "delta")
+        part = self._new_part(nxt)
+        combine(batch).write.mode("errorifexists").parquet(f"{self.path}/{part}")
+        self._commit(nxt, batch_id, "delta", part)
         base, deltas = self._live(entries)
         deltas = deltas + [nxt]
         if len(deltas) >= self.compact_every:
@@ -99,8 +103,9 @@ class KeyedTable:
 
     def compact(self, live: list[int], version: int) -> None:
         """Write the reduced table as a new base part."""
-        self._combined(live, self.combine).write.mode("overwrite").parquet(self._part(version))
-        self._commit(version, f"compact-{version}", "base")
+        part = self._new_part(version)
+        self._combined(live, self.combine).write.mode("errorifexists").parquet(f"{self.path}/{part}")
+        self._commit(version, f"compact-{version}", "base", part)
 
 
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -127,10 +127,10 @@ def test_merge_stopped_half_way_leaves_table_unchanged(spark, sf001):
     assert merges.merge_statuses(t, b[0], "b0")
     before = merges.approval_view(t.read())
     # a part written without its log entry, as when a merge stops before committing
-    merges.approval_partials(b[1]).write.parquet(f"{t.path}/v=00000002")
+    merges.approval_partials(b[1]).write.parquet(f"{t.path}/v=00000002-unfinished")
     assert same_rows(merges.approval_view(t.read()), before, ["event_id"])
     assert t.applied() == {"b0"}
-    # running the batch again overwrites the uncommitted part and applies it once
+    # running the batch again writes a new part beside the unfinished one and applies it once
     assert merges.merge_statuses(t, b[1], "b1")
     assert not merges.merge_statuses(t, b[1], "b1")
     whole = merges.approval_view(merges.combine_approvals(merges.approval_partials(src)))
