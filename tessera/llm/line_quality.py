@@ -137,7 +137,8 @@ def _forward_backward(score: np.ndarray, steps: np.ndarray, counts: np.ndarray)
 def fit(texts: list[str], labels: np.ndarray, rounds: int = 150, penalty: float = 1e-4) -> LineModel:
     """Fit by gradient ascent on the likelihood of the labels, which the lines of
     a document share, then fit the score to the documents' labels."""
-    features, sizes, counts = line_features(texts)
+    slices = [line_features(texts[at:at + 200]) for at in range(0, len(texts), 200)]
+    features, sizes, counts = map(np.concatenate, zip(*slices))
     wanted = np.repeat(labels.astype(float), counts)
     share = np.repeat(1 / counts, counts)
     moves = np.zeros((2, 2))
