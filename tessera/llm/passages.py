@@ -104,7 +104,9 @@ class _Shard:
         for number, data in enumerate(self.data):
             places, values = anchors(data)
             low = (values & np.uint64(0xFFFFFFFF)).astype(np.int64)
-            places = places[np.isin(low | _ranges(values, self.parts) << 32, known)]
+            whole = low | _ranges(values, self.parts) << 32
+            at = np.searchsorted(known, whole)
+            places = places[(at < len(known)) & (known[np.minimum(at, len(known) - 1)] == whole)] if len(known) else places[:0]
             edges = np.zeros(len(data) + 2, dtype=np.int64)
             np.add.at(edges, np.maximum(places - (PASSAGE - ANCHOR), 0) + 1, 1)
             np.add.at(edges, np.minimum(places + PASSAGE, len(data)) + 1, -1)
