@@ -10,6 +10,7 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -123,6 +124,12 @@ def _with_gaps(parts: list[str]) -> list[str]:
     return [*out, gap + parts[-1]]
 
 
+@lru_cache(maxsize=1)
+def _coder(*options) -> PieceCoder:
+    """One coder per Python worker, so that its word table serves all its tasks."""
+    return PieceCoder(*options)
+
+
 def encode_documents(docs: DataFrame, model_file: str, dropout: float = DROPOUT, variants: int = VARIANTS,
                      seed: int = 7) -> DataFrame:
     """Piece ids of each row of `docs` (doc_id, text): doc_id, n_pieces, pieces.
@@ -130,7 +137,7 @@ def encode_documents(docs: DataFrame, model_file: str, dropout: float = DROPOUT,
     One row per input row, repeated rows too. Null and empty texts have no
     pieces. Other columns are left out."""
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = PieceCoder(model_file, dropout, variants, seed)
+        coder = _coder(model_file, dropout, variants, seed)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 doc_ids, texts, keys = batch.slice(at, 500).columns

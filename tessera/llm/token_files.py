@@ -10,6 +10,8 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -35,13 +37,14 @@ SEGMENTS = """shard int, segment int, doc_ids array<long>, doc_tokens array<long
 _LONG_GAP = re.compile(r"\s (?:\s|$)")
 
 
+@lru_cache(maxsize=1)
 def byte_pair_encoder(path: str) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
     """A function from texts to their ids in a row and the number of ids of each,
     equal to the tokenizer file's own encoding without special tokens added.
 
     Text is cut before single spaces, where byte-level encoders cut too, and
     each distinct word goes through the tokenizer once. Texts with longer gaps
-    go through it whole."""
+    go through it whole. A Python worker keeps the word table for all its tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
