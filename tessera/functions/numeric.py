@@ -62,20 +62,20 @@ def percent_nonzero(part: str | Column, whole: str | Column) -> Column:
     return F.try_divide(F.nullif(col(part), F.lit(0)) * F.lit(100.0), col(whole))
 
 
-def exact_mean(c: str | Column, scale: int = 6) -> Column:
+def exact_mean(c: str | Column, scale: int = 15) -> Column:
     """Aggregate: the mean of the values read as decimals with `scale` places,
     computed in decimal arithmetic (no float summation noise)."""
     return F.avg(col(c).cast(f"decimal(38,{scale})"))
 
 
-def mean_round_even(c: str | Column, digits: int, scale: int = 6) -> Column:
+def mean_round_even(c: str | Column, digits: int, scale: int = 15) -> Column:
     """Aggregate: the exact decimal mean rounded half to even to `digits`
     places, so a mean that lies exactly on a half always rounds to even."""
     return F.bround(exact_mean(c, scale), digits).cast("double")
 
 
 def exact_pct_change_round_even(new: str | Column, base: str | Column, digits: int = 2,
-                                scale: int = 6) -> Column:
+                                scale: int = 15) -> Column:
     """(new - base) / base * 100 in decimal arithmetic, rounded half to even;
     null when base is 0 or null."""
     n = col(new).cast(f"decimal(38,{scale})")

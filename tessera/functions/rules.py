@@ -60,8 +60,9 @@ def band_labels(bands=PERIOD_BANDS) -> list:
 def assign_band(minute_of_day: str | Column, bands=PERIOD_BANDS) -> Column:
     """Label of the band holding a minute of the day (0-1439), else null: one
     lookup in a constant per-minute array, so the minute expression is used
-    once however many bands there are."""
-    return F.get(F.lit(band_labels(bands)), col(minute_of_day))
+    once however many bands there are. The array is one literal, split once."""
+    labels = F.split(F.lit("|".join(label or "" for label in band_labels(bands))), r"\|")
+    return F.nullif(F.get(labels, col(minute_of_day)), F.lit(""))
 
 
 def assign_period(minute_of_day: str | Column, bands=PERIOD_BANDS) -> Column:

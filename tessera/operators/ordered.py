@@ -10,6 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import work_path
+from tessera.sources.report import staged
+
 # monotonically_increasing_id keeps the partition index above bit 33.
 _POSITION_BITS = 33
 
@@ -24,21 +27,22 @@ def number_rows(df: DataFrame, order: Sequence[Column], out: str = "row_num",
                 partitions: int | None = None) -> DataFrame:
     """Global ROW_NUMBER in `order` (1-based) without a single-task window.
 
-    Rows are range-partitioned on the order keys and sorted inside each
-    partition; each row's number is its position in its partition plus the
-    row count of all earlier partitions. Only the per-partition counts (one row
-    per partition) are aggregated centrally."""
+    Rows are range-partitioned on the order keys, sorted inside each partition
+    and written once with their partition and position. Each row's number is its
+    position plus the row count of all earlier partitions, taken from the same
+    table: planning the partitioning twice could place its bounds differently."""
     n = _partitions(df, partitions)
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("long"), _POSITION_BITS)))
+    ranged = staged(ranged, work_path(df.sparkSession, "numbered-rows"))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
         F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_off"))
-    return (ranged.join(F.broadcast(offsets), "_pid")
+    return (ranged.join(offsets, "_pid")
             .withColumn(out, (F.col("_off") + F.col("_pos") + 1).cast("long"))
             .drop("_pid", "_pos", "_off"))
 

@@ -10,18 +10,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import col
 
-# Largest dimension that is broadcast to every task. Beyond it the join falls
-# back to Spark's own choice (a sort-merge join under adaptive execution).
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast `df` only after checking that it holds at most max_rows rows.
-    The check reads at most max_rows + 1 rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """`df` with the columns of the single-row `one_row` (a global aggregate)

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import relational
+from tessera.session import work_path
+from tessera.sources.report import staged
 
 
 def value_frequencies(df: DataFrame, c: str, by: Sequence[str] = ()) -> DataFrame:
@@ -66,13 +68,14 @@ def rank_intervals(freq: DataFrame, c: str, by: Sequence[str] = (),
                    partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Distinct values with their counts (`_freq`) and the interval of 1-based
     ranks [_lo, _hi] they cover in ascending order within their group, and the
-    size `n` of each group. Both come from one range partitioning: a running
+    size `n` of each group. Both come from one written range partitioning: a running
     count inside each slice, plus the counts of the group's earlier slices,
     taken from a table of one row per slice and group."""
     by = list(by)
     parts = partitions or int(freq.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     order = [*[F.col(b).asc_nulls_first() for b in by], F.col(c).asc()]
     ranged = freq.repartitionByRange(parts, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = staged(ranged, work_path(freq.sparkSession, "value-ranges"))
     slices = ranged.groupBy("_pid", *by).agg(F.sum("_freq").alias("_cnt"))
     before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.select("_pid", *by, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
@@ -89,7 +92,7 @@ def rank_intervals(freq: DataFrame, c: str, by: Sequence[str] = (),
 
 def _attach(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
     if by:
-        return df.join(stats, list(by))
+        return relational.null_safe_join(df, stats, by)
     return relational.attach_row(df, stats)
 
 

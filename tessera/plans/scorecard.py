@@ -70,7 +70,7 @@ FACILITY_HUB_DIM_SQL = "SELECT DISTINCT * FROM facility_dim WHERE hub_id IS NOT
 
 def enriched_volume(volume: DataFrame, facilities: DataFrame, cutoff: str = SCORECARD_CUTOFF) -> DataFrame:
     """Scored volume rows joined to every typed hub row of their facility."""
-    dim = relational.bounded_broadcast(hub_dim(facilities).filter(F.col("facility_type").isNotNull()))
+    dim = hub_dim(facilities).filter(F.col("facility_type").isNotNull())
     v = scored_volume(volume, cutoff)
     j = v.join(dim, "facility_id")
     return j.select("facility_id", F.to_date("metric_date").alias("date"), "volume_metric",
@@ -106,8 +106,8 @@ def value_volume(snapshots: DataFrame, volume: DataFrame, facilities: DataFrame,
     weekly means are computed before the pairing, which yields the same means
     as pairing every volume row and averaging afterwards."""
     typed = hub_dim(facilities).filter(F.col("facility_type").isNotNull())
-    pairs = relational.bounded_broadcast(typed.select("facility_id", "country").distinct())
-    countries = relational.bounded_broadcast(typed.select("country").distinct())
+    pairs = typed.select("facility_id", "country").distinct()
+    countries = typed.select("country").distinct()
     snaps = (snapshots.filter(F.col("snapshot_date") > _ts(cutoff))
              .withColumn("_country", country_name(F.col("country_code"))))
     snaps = snaps.join(countries, snaps["_country"] == countries["country"], "left_semi")
@@ -225,7 +225,7 @@ BUFFER_EVENT_KEY = ("facility_id", "process_path", "event_start", "event_end", "
 def buffer_hours(buffer: DataFrame, facilities: DataFrame) -> DataFrame:
     """Hours lost per hub facility, day and region; repeated reports of one
     event count once, at the mean of their minutes."""
-    dim = relational.bounded_broadcast(hub_dim(facilities))
+    dim = hub_dim(facilities)
     b = buffer.filter(F.col("event_start") >= _ts(AFTER_DAY)).join(dim, "facility_id")
     per_event = b.groupBy(*BUFFER_EVENT_KEY).agg(F.avg(F.col("minutes_affected") / 60.0).alias("_h"))
     return (per_event.groupBy("facility_id", *calendar_columns("event_start"), "region_code")

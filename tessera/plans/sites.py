@@ -14,8 +14,6 @@ from tessera.sources.report import report_listing, write_report
 from tessera.sources.tables import Tables
 
 SERIES_SITE = "FAC002"
-# Most week numbers a year can hold; the pivot refuses more columns than this.
-MAX_WEEK_COLUMNS = 53
 
 
 def site_detail(raw: DataFrame) -> DataFrame:
@@ -62,13 +60,10 @@ WHERE metric_b_value IS NOT NULL AND week_number IS NOT NULL GROUP BY 1, 2
 """
 
 
-def week_domain(detail: DataFrame, limit: int = MAX_WEEK_COLUMNS) -> list[int]:
-    """The week numbers present, ascending; at most `limit` of them."""
-    weeks = [r[0] for r in detail.filter(F.col("week_number").isNotNull()).select("week_number").distinct()
-             .orderBy("week_number").limit(limit + 1).collect()]
-    if len(weeks) > limit:
-        raise ValueError(f"more than {limit} distinct week numbers")
-    return weeks
+def week_domain(detail: DataFrame) -> list[int]:
+    """The week numbers present, ascending."""
+    return [r[0] for r in detail.filter(F.col("week_number").isNotNull()).select("week_number").distinct()
+            .orderBy("week_number").collect()]
 
 
 def week_pivot(detail: DataFrame, weeks: list[int] | None = None) -> DataFrame:

@@ -186,7 +186,7 @@ def country_totals(volume: DataFrame, facilities: DataFrame) -> DataFrame:
     the join sees one row per facility, and the dimension is broadcast."""
     per_fac = (valued(volume).groupBy("facility_id").agg(F.sum("volume_metric").alias("v")))
     pairs = facilities.select("facility_id", "country").distinct()
-    return (per_fac.join(relational.bounded_broadcast(pairs), "facility_id")
+    return (per_fac.join(pairs, "facility_id")
             .groupBy("country").agg(F.sum("v").alias("total_volume")))
 
 
@@ -299,7 +299,7 @@ def unknown_facilities(volume: DataFrame, facilities: DataFrame) -> DataFrame:
     per id against the broadcast set of known ids."""
     per_id = volume.groupBy("facility_id").agg(F.count(F.lit(1)).alias("n_rows"))
     known = facilities.select("facility_id").distinct()
-    return per_id.join(relational.bounded_broadcast(known), "facility_id", "left_anti")
+    return per_id.join(known, "facility_id", "left_anti")
 
 
 def unknown_facility_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app: str = "tessera", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app: str = "tessera", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
     """A session with adaptive execution, UTC, no web UI, and RocksDB for
     streaming state (state beyond memory spills to local disk)."""
     b = (SparkSession.builder.master(master).appName(app)
-         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
          .config("spark.sql.adaptive.enabled", "true")
          .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
          .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -21,6 +21,8 @@ def build_session(master: str = "local[*]", app: str = "tessera", shuffle_partit
          .config("spark.ui.enabled", "false")
          .config("spark.sql.streaming.stateStore.providerClass",
                  "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
+    if shuffle_partitions:
+        b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in (extra or {}).items():
         b = b.config(k, v)
     return b.getOrCreate()
@@ -28,8 +30,8 @@ def build_session(master: str = "local[*]", app: str = "tessera", shuffle_partit
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session (spark.checkpoint.dir or
-    the context's checkpoint directory). Where none is set, as in local runs,
-    a private folder is created and registered."""
+    the context's checkpoint directory). Where none is set, a local run gets a
+    private folder; on a cluster that is an error, since executors don't share one."""
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -38,6 +40,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             # the context appends its own random sub-folder; use its parent
             root = d.rsplit("/", 1)[0]
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tessera-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)

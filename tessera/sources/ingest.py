@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tessera.operators import relational
 from tessera.session import path_exists, work_path
@@ -18,7 +17,7 @@ QUARANTINE_SCHEMA = SCHEMAS["volume_facts"] + ", reasons array<string>, batch_id
 
 def rule_failures(raw: DataFrame, known: DataFrame) -> DataFrame:
     """Every raw row with the array of rules it breaks (empty when valid)."""
-    k = relational.bounded_broadcast(known.select(F.col("facility_id").alias("_known")).distinct())
+    k = known.select(F.col("facility_id").alias("_known")).distinct()
     j = raw.join(k, raw["facility_id"] == k["_known"], "left")
     reasons = F.array(
         F.when(F.col("_known").isNull(), F.lit("unknown_facility")),
@@ -39,16 +38,15 @@ def ingest_batch(spark: SparkSession, raw: DataFrame, facilities: DataFrame, tar
     write_quarantine(checked, target, batch_id)
     valid = (checked.filter(F.size("reasons") == 0).select(*VOLUME_COLUMNS).distinct()
              .withColumn("load_date", F.to_date("metric_date")))
-    try:
+    new = valid
+    if path_exists(spark, f"{target}/data"):
         existing = spark.read.schema(CLEAN_SCHEMA).parquet(f"{target}/data")
         days = valid.select("load_date").distinct()
-        existing = existing.join(days, "load_date", "left_semi").select(*VOLUME_COLUMNS)
+        existing = relational.null_safe_join(existing, days, ["load_date"], "left_semi").select(*VOLUME_COLUMNS)
         new = relational.null_safe_join(valid, existing.withColumn("_old", F.lit(1)), list(VOLUME_COLUMNS), "left")
         # an append lists the table's files when it is planned and only adds new
         # ones, so the rows can be computed from the table being appended to
         new = new.filter(F.col("_old").isNull()).drop("_old")
-    except AnalysisException:
-        new = valid
     # rebalance on the partition column: adaptive execution sizes the files of
     # each day and splits a day that holds a large share of the rows
     (new.hint("rebalance", "load_date").write.mode("append").partitionBy("load_date")

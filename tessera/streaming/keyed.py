@@ -73,6 +73,9 @@ class KeyedTable:
             u = u.unionByName(p)
         return combine(u)
 
+    def next_version(self) -> int:
+        return max((e["version"] for e in self._entries()), default=0) + 1
+
     def read(self) -> DataFrame | None:
         base, deltas = self._live(self._entries())
         live = ([base] if base else []) + deltas
