@@ -27,6 +27,12 @@ DROPOUT, VARIANTS = 0.1, 4
 #: character where a text itself has it; a lone surrogate is in no text.
 _SPACE, _LITERAL = "▁", "\udc81"
 
+#: Words up to this length are merged side by side, as rows of an array; a
+#: longer one has an agenda of its own, whose cost grows with its length only.
+_ROW = 40
+#: Rows merged at once, and the rank of a pair that can't be merged.
+_ROWS, _NEVER = 20_000, np.iinfo(np.int64).max
+
 
 class PieceCoder:
     """Segments texts with the vocabulary of a SentencePiece BPE model file."""
@@ -44,8 +50,18 @@ class PieceCoder:
         self._texts = {i: p.replace(_SPACE, " ").encode() for p, i in self._ids.items()}
         self._texts |= {i: bytes([b]) for b, i in enumerate(self._bytes)}
         self._cut, self._seed = int(dropout * 2 ** 32), seed
-        self._table = WordCodes(lambda words, variants: map(self.segment, words, variants), variants)
+        self._table = WordCodes(self.segment_all, variants)
         self.variants = variants
+        # Symbols are numbered by rank; characters that only occur inside pieces follow.
+        symbols = self._ranks | {c: len(ordered) + i for i, c in enumerate(sorted(set("".join(ordered)) - self._ranks.keys()))}
+        self._of_char = np.full(0x110000, -1)
+        for piece, number in symbols.items():
+            if len(piece) == 1:
+                self._of_char[ord(piece)] = number
+        self._base, self._id_of_rank = len(symbols), np.array([self._ids[p] for p in ordered])
+        pairs = [(symbols[p[:i]] * self._base + symbols[p[i:]], rank) for rank, p in enumerate(ordered)
+                 for i in range(1, len(p)) if p[:i] in symbols and p[i:] in symbols]
+        self._pairs, self._pair_ranks = np.array(sorted(pairs), dtype=np.int64).reshape(-1, 2).T.copy()
 
     def segment(self, word: str, variant: int = 0) -> list[int]:
         """Piece ids of `word` and the space before it."""
@@ -81,13 +97,83 @@ class PieceCoder:
             offer(i)
         return [p for p in parts if p]
 
-    def _skips(self, rank: int, place: int, variant: int) -> bool:
-        if not self._cut:
-            return False
+    def segment_all(self, words: Sequence[str], variants: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The piece ids of all words in a row and the number of ids of each, as
+        `segment` gives them."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        by_length = np.argsort(lengths, kind="stable")
+        short = by_length[:np.searchsorted(lengths[by_length], _ROW, "right")]
+        found, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for at in range(0, len(short), _ROWS):
+            some = short[at:at + _ROWS]
+            ids, sizes = self._segment_rows([words[i] for i in some.tolist()], lengths[some], variants[some])
+            found.append(ids)
+            counts.append(sizes)
+        for i in by_length[len(short):].tolist():
+            ids = self.segment(words[i], int(variants[i]))
+            found.append(np.array(ids, dtype=np.int64))
+            counts.append(np.array([len(ids)]))
+        ids, counts = np.concatenate(found), np.concatenate(counts)
+        starts, sizes = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+        starts[by_length], sizes[by_length] = np.cumsum(counts) - counts, counts
+        return ids[np.arange(len(ids)) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)], sizes
+
+    def _segment_rows(self, words: list[str], lengths: np.ndarray, variants: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row of the agenda holds the ranks of a word's possible merges; in
+        every step each word makes its best one."""
+        width = int(lengths.max())
+        codes = np.frombuffer("".join([(" " + w).ljust(width) for w in words]).encode("utf-32-le"), "<u4").reshape(-1, width)
+        part = np.where(codes == ord(_SPACE), -1, self._of_char[np.where(codes == ord(" "), ord(_SPACE), codes)])
+        column = np.arange(width)
+        part[column >= lengths[:, None]] = -2
+        place = np.broadcast_to(column, part.shape).copy()
+        agenda = np.full(part.shape, _NEVER)
+        agenda[:, :-1] = self._offers(part[:, :-1], part[:, 1:], place[:, :-1], variants[:, None])
+        parts, places, rows = np.full(part.shape, -2), np.zeros(part.shape, np.int64), np.arange(len(words))
+        while len(rows):
+            at = agenda.argmin(axis=1)
+            best = agenda[np.arange(len(rows)), at]
+            done = best == _NEVER
+            if done.any():
+                parts[rows[done], :part.shape[1]], places[rows[done], :part.shape[1]] = part[done], place[done]
+                part, place, agenda, rows, variants, at, best = (x[~done] for x in (part, place, agenda, rows, variants, at, best))
+                if not len(rows):
+                    break
+            # the merged part takes the place of the left one, what follows moves up
+            each, behind = np.arange(len(rows)), column[:part.shape[1] - 1] > at[:, None]
+            part, place, agenda = (np.where(behind, x[:, 1:], x[:, :-1]) for x in (part, place, agenda))
+            part[each, at] = best
+            last = part.shape[1] - 1
+            right = np.where(at < last, part[each, np.minimum(at + 1, last)], -2)
+            agenda[each, at] = self._offers(best, right, place[each, at], variants)
+            left = np.flatnonzero(at > 0)
+            before = at[left] - 1
+            agenda[left, before] = self._offers(part[left, before], best[left], place[left, before], variants[left])
+        inside = parts != -2
+        flat, sizes = parts[inside], np.ones(int(inside.sum()), np.int64)
+        other = (flat < 0) | (flat >= len(self._id_of_rank))
+        ids = np.where(other, 0, self._id_of_rank[np.where(other, 0, flat)])
+        if other.any():  # characters outside the vocabulary are written as bytes
+            chars = np.take_along_axis(codes, places, axis=1)[inside][other]
+            sizes[other] = 1 + (chars >= 0x80) + (chars >= 0x800) + (chars >= 0x10000)
+            ids, other = np.repeat(ids, sizes), np.repeat(other, sizes)
+            ids[other] = np.array(self._bytes)[np.frombuffer(chars.tobytes().decode("utf-32-le").encode(), np.uint8)]
+        ends = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(inside.sum(axis=1)))]
+        return ids, np.diff(ends)
+
+    def _offers(self, left: np.ndarray, right: np.ndarray, place: np.ndarray, variant: np.ndarray) -> np.ndarray:
+        """Ranks of the merges of neighbouring parts, where there is one that isn't skipped."""
+        key = np.where((left < 0) | (right < 0), -1, left * self._base + right)
+        at = np.minimum(np.searchsorted(self._pairs, key), len(self._pairs) - 1)
+        rank = self._pair_ranks[at]
+        return np.where((self._pairs[at] == key) & ~self._skips(rank, place, variant), rank, _NEVER)
+
+    def _skips(self, rank: int | np.ndarray, place: int | np.ndarray, variant: int | np.ndarray) -> bool | np.ndarray:
+        """Whether a keyed hash passes over the merge of this rank at this place."""
         h = (rank * 0x9E3779B1 + place * 0x85EBCA6B + variant * 0xC2B2AE3D + self._seed * 0x27D4EB2F) & 0xFFFFFFFF
         h = ((h ^ h >> 15) * 0x2C1B3C6D) & 0xFFFFFFFF
         h = ((h ^ h >> 12) * 0x297A2D39) & 0xFFFFFFFF
-        return h ^ h >> 15 < self._cut
+        return (h ^ h >> 15) < self._cut
 
     def encode(self, texts: Sequence[str], keys: Iterable[int]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row and the number of ids of each. A text's

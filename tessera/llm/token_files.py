@@ -11,7 +11,6 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -35,6 +34,8 @@ SEGMENTS = """shard int, segment int, doc_ids array<long>, doc_tokens array<long
 # A space between white space (or before the end) belongs to a run that the
 # encoder splits as a whole.
 _LONG_GAP = re.compile(r"\s (?:\s|$)")
+#: How byte-level vocabularies write a space.
+_SPACE = "\u0120"
 
 
 @lru_cache(maxsize=1)
@@ -43,14 +44,36 @@ def byte_pair_encoder(path: str) -> Callable[[list[str]], tuple[np.ndarray, np.n
     equal to the tokenizer file's own encoding without special tokens added.
 
     Text is cut before single spaces, where byte-level encoders cut too, and
-    each distinct word goes through the tokenizer once. Texts with longer gaps
-    go through it whole. A Python worker keeps the word table for all its tasks."""
+    each distinct word goes through the tokenizer once, many new ones in a call.
+    Texts with longer gaps go through it whole. A Python worker keeps the word
+    table for all its tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    run = lambda texts: [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    table = WordCodes(lambda keys, _: run([k[0] if isinstance(k, tuple) else " " + k for k in keys]))
+    opens = np.zeros(tokenizer.get_vocab_size(), dtype=bool)  # tokens that begin with a space
+    opens[[i for token, i in tokenizer.get_vocab().items() if token.startswith(_SPACE)]] = True
+
+    def run(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, dtype=np.int64) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def words_of(keys: list, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # words without white space at their edges can share a text: a token
+        # that begins with a space then begins a word
+        plain = np.array([type(k) is str and k != "" and not (k[0].isspace() or k[-1].isspace()) for k in keys], dtype=bool)
+        joined = [k for k, p in zip(keys, plain) if p]
+        found = run(["".join([" " + k for k in joined[i:i + 1000]]) for i in range(0, len(joined), 1000)])
+        others = run([k[0] if isinstance(k, tuple) else " " + k for k, p in zip(keys, plain) if not p])
+        ids = np.concatenate([np.empty(0, np.int64), *found, *others])
+        shared = sum(map(len, found))
+        sizes = np.append(np.diff(np.append(np.flatnonzero(opens[ids[:shared]]), shared)), [len(x) for x in others]).astype(np.int64)
+        order = np.argsort(~plain, kind="stable")  # where each of these sizes belongs
+        starts, placed = np.empty(len(keys), np.int64), np.empty(len(keys), np.int64)
+        starts[order], placed[order] = np.cumsum(sizes) - sizes, sizes
+        ends = np.cumsum(placed)
+        return ids[np.arange(len(ids)) + np.repeat(starts - ends + placed, placed)], placed
+
+    table = WordCodes(words_of)
 
     def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         table.trim()

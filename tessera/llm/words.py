@@ -6,7 +6,7 @@ words met so far saves nearly all of an encoder's work."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 
 import numpy as np
 
@@ -28,9 +28,10 @@ class WordCodes:
     """Codes of words, kept for up to `limit` words and then begun anew.
 
     A word can have several codes, told apart by a variant from 0 to `variants`
-    - 1. `encode(words, variants)` gives the ids of each pair, in order."""
+    - 1. `encode(words, variants)` gives the ids of all these pairs in a row, and
+    how many each has."""
 
-    def __init__(self, encode: Callable[[list, list[int]], Iterable[Sequence[int]]], variants: int = 1,
+    def __init__(self, encode: Callable[[list, np.ndarray], tuple[np.ndarray, np.ndarray]], variants: int = 1,
                  limit: int = 800_000):
         self._encode, self._variants, self._limit = encode, variants, limit
         self._clear()
@@ -53,11 +54,9 @@ class WordCodes:
         new = np.unique(slots[self._starts[slots] < 0])
         if len(new):
             words = self._index.keys_in_order
-            found = [np.asarray(x, dtype=np.int64) for x in self._encode(
-                [words[i] for i in new // self._variants], (new % self._variants).tolist())]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            found, sizes = self._encode([words[i] for i in (new // self._variants).tolist()], new % self._variants)
             self._starts[new], self._sizes[new] = len(self._ids) + np.cumsum(sizes) - sizes, sizes
-            self._ids = np.concatenate([self._ids, *found])
+            self._ids = np.concatenate([self._ids, found])
         sizes = self._sizes[slots]
         ends = np.cumsum(sizes)
         at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self._starts[slots] - ends + sizes, sizes)

@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
@@ -44,3 +45,14 @@ def test_documents(spark):
         assert len(r.pieces) == r.n_pieces
         assert VARIED.decode(r.pieces) == ("" if r.doc_id is None else TEXTS[r.doc_id])
     assert encode_documents(spark.createDataFrame([], "doc_id long, text string"), MODEL).count() == 0
+
+
+@given(st.lists(st.tuples(st.text(st.characters(exclude_categories=["Cs"])) | st.text("etaoins▁ é漢", max_size=60),
+                          st.integers(0, 3)), max_size=30))
+@settings(max_examples=200, deadline=None)
+def test_words_merged_side_by_side_equal_words_merged_alone(pairs):
+    for coder in (PLAIN, VARIED):
+        ids, sizes = coder.segment_all([w for w, _ in pairs], np.array([v for _, v in pairs], dtype=np.int64))
+        alone = [coder.segment(w, v) for w, v in pairs]
+        assert sizes.tolist() == [len(x) for x in alone]
+        assert ids.tolist() == [i for x in alone for i in x]
