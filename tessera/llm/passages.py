@@ -9,11 +9,12 @@ binary search, and each shard learns which of its groups start earlier elsewhere
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.suffix_array import common_prefixes, suffix_array
@@ -80,6 +81,16 @@ def _cut(values: np.ndarray, parts: int) -> list[slice]:
     return [slice(a, b) for a, b in zip(bounds, bounds[1:])]
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then the next ones: high bytes that are
+    nearly all zero vanish when Spark compresses them."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+
+
 class _Shard:
     """The distinct texts of a shard, in order of their place."""
 
@@ -113,45 +124,43 @@ class _Shard:
             for start, end in np.flatnonzero(np.diff(np.cumsum(edges) > 0)).reshape(-1, 2):
                 yield number, start, end
 
-    def _groups(self):
-        """All strings of PASSAGE bytes in the regions: their text and start, and
-        the number of their group of equal strings; per group, in ascending order
-        of hashes, the hash and the first text."""
+    def _strings(self):
+        """All strings of PASSAGE bytes in the regions, in order of their texts: the
+        symbols of the regions, and per string its place there, its text and its start."""
         pieces, regions, at = [np.empty(0, np.int16)], [], 0
         for number, start, end in self._regions():
             pieces += [self.data[number][start:end].astype(np.int16), np.array([256], np.int16)]
             regions.append((number, start, at, end - start - PASSAGE + 1))
             at += end - start + 1
-        symbols = np.concatenate(pieces)
         number, start, at, count = np.array(regions, dtype=np.int64).reshape(-1, 4).T
         inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        owner, begin, where = (np.repeat(x, count) for x in (number, start, at))
-        begin, where = begin + inner, where + inner
-        order, group = suffix_array(symbols), np.empty(len(symbols), dtype=np.int64)
-        group[order] = np.cumsum(common_prefixes(symbols, order) < PASSAGE)
-        _, one, group = np.unique(group[where], return_index=True, return_inverse=True)
-        first = np.full(len(one), len(self.data))
-        np.minimum.at(first, group, owner)
-        hashes = _hashes(symbols, PASSAGE)[where[one]] if len(one) else np.empty(0, np.uint64)
-        by_hash = np.argsort(hashes)
-        numbers = np.empty(len(one), dtype=np.int64)
-        numbers[by_hash] = np.arange(len(one))
-        return owner, begin, numbers[group], hashes[by_hash], first[by_hash]
+        return np.concatenate(pieces), np.repeat(at, count) + inner, np.repeat(number, count), np.repeat(start, count) + inner
 
     def runs(self) -> pd.DataFrame:
-        """The sorted groups of each range, with the place of their first text."""
-        _, _, _, hashes, first = self._groups()
-        rows = [(p, hashes[s].astype("<u8").tobytes(), first[s].astype("<u4").tobytes(), self.places.astype("<i8").tobytes())
+        """The groups of equal strings, by the suffix array: for each range their
+        ascending hashes, and the places of their first texts."""
+        symbols, where, owner, _ = self._strings()
+        order, group = suffix_array(symbols), np.empty(len(symbols), dtype=np.int64)
+        group[order] = np.cumsum(common_prefixes(symbols, order) < PASSAGE)
+        one = np.full(len(symbols) + 1, len(where))
+        np.minimum.at(one, group[where], np.arange(len(where)))
+        one = np.sort(one[one < len(where)])  # the first string of each group
+        hashes, which = np.unique(_hashes(symbols, PASSAGE)[where[one]] if len(one) else np.empty(0, np.uint64), return_index=True)
+        first = owner[one[which]]
+        rows = [(p, _packed(np.diff(hashes[s], prepend=np.uint64(0))), _packed(first[s]), self.places.astype("<i8").tobytes())
                 for p, s in enumerate(_cut(hashes, self.parts))]
         return pd.DataFrame(rows, columns=["part", "hashes", "first", "places"])
 
     def cleaned(self) -> pd.DataFrame:
-        """What is left of each text."""
-        owner, begin, group, hashes, first = self._groups()
+        """What is left of each text. The groups are those of `runs`, found again by
+        their hashes."""
+        symbols, where, owner, begin = self._strings()
+        values = _hashes(symbols, PASSAGE)[where] if len(where) else np.empty(0, np.uint64)
+        hashes, one, group = np.unique(values, return_index=True, return_inverse=True)
         earlier = np.zeros(len(hashes), dtype=bool)
         for s, bits in zip(_cut(hashes, self.parts), self.sent.get("earlier", [])):
             earlier[s] = np.unpackbits(np.frombuffer(bits, np.uint8), count=s.stop - s.start)
-        gone = earlier[group] | (self.places[first[group]] < self.places[owner])
+        gone = earlier[group] | (self.places[owner[one]][group] < self.places[owner])
         owner, begin = owner[gone], begin[gone]
         cuts, out = np.searchsorted(owner, np.arange(len(self.data) + 1)), []
         for i, data in enumerate(self.data):
@@ -168,18 +177,19 @@ class _Shard:
 def _repeated(samples: pd.DataFrame) -> pd.DataFrame:
     """For each shard those of its samples that several texts have."""
     own = [np.frombuffer(x, "<u4") for x in samples.payload]
-    found, counts = np.unique(np.concatenate(own), return_counts=True)
-    found = found[counts > 1]
-    return samples[["shard", "part"]].assign(
-        kind="repeated", payload=[np.intersect1d(x, found).tobytes() for x in own])
+    found = np.sort(np.concatenate(own))
+    found = np.append(found[1:][found[1:] == found[:-1]], np.uint32(0xFFFFFFFF))
+    shared = [x[found[np.minimum(np.searchsorted(found, x), len(found) - 1)] == x] for x in own]
+    return samples[["shard", "part"]].assign(kind="repeated", payload=[np.unique(x).tobytes() for x in shared])
 
 
 def _earlier(runs: pd.DataFrame) -> pd.DataFrame:
     """Merge the sorted groups of all shards; for each shard a bit per group that
     tells whether the string starts in an earlier text elsewhere."""
-    own = [np.frombuffer(x, "<u8") for x in runs.hashes]
-    places = [np.frombuffer(p, "<i8")[np.frombuffer(f, "<u4")] for p, f in zip(runs.places, runs["first"])]
-    merged = np.unique(np.concatenate(own))
+    own = [np.cumsum(_unpacked(x), dtype=np.uint64) for x in runs.hashes]
+    places = [np.frombuffer(p, "<i8")[_unpacked(f).astype(np.int64)] for p, f in zip(runs.places, runs["first"])]
+    merged = np.sort(np.concatenate(own))
+    merged = merged[np.append(True, merged[1:] != merged[:-1])[:len(merged)]]
     least = np.full(len(merged), np.iinfo(np.int64).max)
     at = [np.searchsorted(merged, x) for x in own]
     for a, p in zip(at, places):
@@ -188,11 +198,12 @@ def _earlier(runs: pd.DataFrame) -> pd.DataFrame:
         kind="earlier", payload=[np.packbits(least[a] < p).tobytes() for a, p in zip(at, places)])
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, kept: Callable[[Column], Column] = lambda c: c) -> DataFrame:
     """Remove from each row of `docs` (doc_id, text) what an earlier document has.
 
     Returns doc_id, text_id (hash of the text), n_bytes, n_removed, n_spans
-    (runs of removed bytes) and kept, the remaining UTF-8 bytes. Strings are
+    (runs of removed bytes) and kept, the remaining UTF-8 bytes, or what the
+    function `kept` makes of the column that holds them. Strings are
     judged on the texts as given. Null texts count as empty; rows without an id
     come after all others; rows with equal ids don't take from each other. Texts
     below PASSAGE bytes stay whole. An empty table gives an empty result."""
@@ -220,18 +231,20 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     runs = each([taken, repeated], "runs", "shard int, part int, hashes binary, first binary, places binary")
     earlier = runs.groupBy("part").applyInPandas(_earlier, _MESSAGE)
     cleaned = each([taken, repeated, earlier], "cleaned", "shard int, text_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    # texts are turned into what is asked for before they are exchanged
+    cleaned = cleaned.select("text_id", "n_bytes", "n_removed", "n_spans", kept(F.col("kept")).alias("kept"))
     copies = rows.select("doc_id", "place", "text_id").join(firsts.withColumnRenamed("place", "_first"), "text_id")
     whole = (F.col("place") > F.col("_first")) & (F.col("n_bytes") >= PASSAGE)
     return copies.join(cleaned, "text_id").select(
         "doc_id", "text_id", "n_bytes", F.when(whole, F.col("n_bytes")).otherwise(F.col("n_removed")).alias("n_removed"),
         F.when(whole, F.lit(1)).otherwise(F.col("n_spans")).cast("long").alias("n_spans"),
-        F.when(whole, F.lit(b"")).otherwise(F.col("kept")).alias("kept"))
+        F.when(whole, kept(F.lit(b""))).otherwise(F.col("kept")).alias("kept"))
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:
     """What the removal of repeated passages leaves of every document."""
-    return without_repeats(read_table(spark, root, "documents")).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return without_repeats(read_table(spark, root, "documents"), lambda kept: F.sha2(kept, 256)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.col("kept").alias("kept_sha256"))
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
