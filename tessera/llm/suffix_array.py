@@ -6,6 +6,8 @@ import numpy as np
 
 #: Symbols that the first sort looks at; nine bits each fill a 64-bit key.
 _FIRST = 7
+#: Prefixes that are left when the others have ended are compared one by one.
+_FEW = 50
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -43,19 +45,25 @@ def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     By Kasai's observation the length for the next text position is at least one
     less. It is exactly that where the symbols before both suffixes agree, so
     only the other positions are compared, all of them at once."""
-    n = len(data)
-    before = np.full(n, -1)
+    n, small = len(data), np.int32 if len(data) < 2 ** 30 else np.int64
+    before = np.full(n, -1, dtype=small)
     before[order[1:]] = order[:-1]
-    at = np.arange(n)
-    inner = (before > 0) & (at > 0)
-    inner[inner] = data[at[inner] - 1] == data[before[inner] - 1]
-    length = np.zeros(n, dtype=np.int64)
-    active = at[~inner & (before >= 0)]
-    while len(active):
-        i, j = active + length[active], before[active] + length[active]
+    at = np.arange(n, dtype=small)
+    # the symbol before each suffix; none agrees with what is before the first
+    left = np.append(np.int16(-1), data[:-1].astype(np.int16)) if n else data
+    inner = (before > 0) & (at > 0) & (left == left[before])
+    length = np.zeros(n, dtype=small)
+    active = np.flatnonzero(~inner & (before >= 0)).astype(small)
+    i, j = active, before[active]
+    while len(active) > _FEW:
         inside = np.maximum(i, j) < n
         active, i, j = active[inside], i[inside], j[inside]
-        active = active[data[i] == data[j]]
-        length[active] += 1
-    reach = np.maximum.accumulate(np.where(inner, 0, length + at)) - at
+        same = data[i] == data[j]
+        active, i, j = active[same], i[same] + small(1), j[same] + small(1)
+        length[active] = i - active
+    for a, i, j in zip(active.tolist(), i.tolist(), j.tolist()):  # long prefixes, each in one go
+        rest = n - max(i, j)
+        differs = data[i:i + rest] != data[j:j + rest]
+        length[a] = i - a + (int(differs.argmax()) if differs.any() else rest)
+    reach = np.maximum.accumulate(np.where(inner, small(0), length + at)) - at
     return np.where(before >= 0, reach, 0)[order]
