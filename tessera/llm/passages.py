@@ -255,8 +255,10 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     def readable(kept: pd.Series) -> pd.Series:
         return kept.map(lambda b: bytes(b).decode("utf-8", "ignore"))
 
-    left = (without_repeats(docs).filter("n_removed > 0")
-            .select(F.col("doc_id").alias("_doc_id"), F.col("text_id").alias("_text_id"), readable("kept").alias("_left"))
+    # whole texts aren't exchanged again; of a later copy nothing is left
+    changed = without_repeats(docs, lambda kept: F.when(F.col("n_removed") > 0, kept)).filter("n_removed > 0")
+    left = (changed.select(F.col("doc_id").alias("_doc_id"), F.col("text_id").alias("_text_id"),
+                           readable(F.coalesce("kept", F.lit(b""))).alias("_left"))
             .dropDuplicates(["_doc_id", "_text_id"]))
     joined = docs.withColumn("_text", F.xxhash64(F.coalesce("text", F.lit("")))).join(
         left, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_text") == F.col("_text_id")), "left")
