@@ -22,7 +22,9 @@ _LOW = _U(1) << _U(31)
 
 def frequency_table(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct tokens and frequencies of at least 1 that add up to a power of two."""
-    symbols, counts = np.unique(tokens, return_counts=True)
+    counts = np.bincount(tokens)
+    symbols = np.flatnonzero(counts)
+    counts = counts[symbols]
     total = 1 << max(PRECISION, int(len(symbols) - 1).bit_length() + 1)
     freqs = np.maximum(1, counts * (total - len(symbols)) // counts.sum())
     order = np.argsort(-freqs, kind="stable")
@@ -31,13 +33,16 @@ def frequency_table(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def encode(tokens: np.ndarray) -> dict:
-    """The fields of a segment that holds `tokens` (at least one)."""
+    """The fields of a segment that holds `tokens` (at least one; ids of a vocabulary,
+    as lookup tables reach up to the largest)."""
     symbols, freqs = frequency_table(tokens)
     bits = _U(int(freqs.sum()).bit_length() - 1)
     size = LANES * min(STEPS, -(-len(tokens) // LANES))
     blocks = -(-len(tokens) // size)
     padded = np.full(blocks * size, np.argmax(freqs), dtype=np.int64)
-    padded[:len(tokens)] = np.searchsorted(symbols, tokens)
+    numbers = np.zeros(symbols[-1] + 1, dtype=np.int64)
+    numbers[symbols] = np.arange(len(symbols))
+    padded[:len(tokens)] = numbers[tokens]
     steps = padded.reshape(blocks, -1, LANES).transpose(1, 0, 2)
     freq, start = freqs.astype(_U), (np.cumsum(freqs) - freqs).astype(_U)
 
