@@ -97,7 +97,8 @@ class _Shard:
     def __init__(self, texts: pd.DataFrame, messages: pd.DataFrame, parts: int):
         self.parts, self.sent = parts, {k: m.sort_values("part").payload.tolist() for k, m in messages.groupby("kind")}
         first = np.frombuffer(b"".join(self.sent.get("first", [])), ">i8").astype(np.int64)
-        texts = texts[texts.text_id.isin(first)].drop_duplicates("text_id").sort_values(["place", "text_id"])
+        # rows come in any order, and later copies of a text can be among them
+        texts = texts[texts.text_id.isin(first)].sort_values(["place", "text_id"]).drop_duplicates("text_id")
         self.places, self.text_ids = texts.place.to_numpy(), texts.text_id.to_numpy()
         self.data = [np.frombuffer(t.encode("utf-8", "replace"), np.uint8) for t in texts.text]
 

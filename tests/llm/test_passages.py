@@ -66,6 +66,14 @@ def test_removal_equals_brute_force(spark, monkeypatch):
     assert without_repeats(docs.limit(0)).count() == 0
 
 
+def test_first_copy_stands_for_its_text_in_any_order(spark):
+    passage = "A sentence that is long enough to count as a passage of its own. "
+    rows = [(9, passage), (5, "Before. " + passage), (3, passage), (1, "x" * 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = without_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256)).collect()
+    assert sorted(tuple(r) for r in got) == brute(rows)
+
+
 def test_rows_keep_their_columns(spark):
     first = "A sentence that is long enough to count as a passage of its own. "
     rows = [(1, first, 65, "a"), (2, "Before. " + first + "After.", 79, "b"), (3, first, 65, "c"), (4, None, None, "d"), (5, "short", 5, "e")]
