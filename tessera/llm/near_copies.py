@@ -166,8 +166,10 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The class of every row of `docs` (doc_id, text): doc_id, text_id,
-    class_id (smallest doc_id of the class) and class_size (rows in it).
+    """The class of every row of `docs` (doc_id, text): doc_id, text_id, root
+    (smallest text_id that is linked, which tells classes apart even where ids
+    are null or repeated), class_id (smallest doc_id of the class) and
+    class_size (rows in it).
 
     A null text counts as empty; texts without words are copies of each other
     only where they are equal. Rows without an id sort after all others in the
@@ -207,7 +209,7 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     rooted = (ids.select("doc_id", "text_id").join(roots.withColumnRenamed("node", "text_id"), "text_id", "left")
               .withColumn("root", F.coalesce("root", "text_id")))
     groups = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
-    return rooted.join(groups, "root").select("doc_id", "text_id", "class_id", "class_size")
+    return rooted.join(groups, "root").select("doc_id", "text_id", "root", "class_id", "class_size")
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
@@ -218,9 +220,9 @@ def document_classes(spark: SparkSession, root: str) -> DataFrame:
 def one_per_class(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The rows of `docs` without near copies: of each class the row with the
     smallest doc_id stays, once. Columns stay as they are."""
-    kept = (classes(docs, similarity).filter(F.col("doc_id").eqNullSafe(F.col("class_id")))
-            .groupBy("class_id").agg(F.min("text_id").alias("_text_id")))
-    kept = kept.select(F.col("class_id").alias("_doc_id"), "_text_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")).alias("first")
+    kept = classes(docs, similarity).groupBy("root").agg(first).select(
+        F.col("first.doc_id").alias("_doc_id"), F.col("first.text_id").alias("_text_id"))
     return (docs.withColumn("_text", F.xxhash64(F.coalesce("text", F.lit(""))))
             .join(kept, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_text") == F.col("_text_id")))
             .dropDuplicates(["_doc_id", "_text_id"]).select(*docs.columns))

@@ -59,3 +59,9 @@ def test_odd_rows(spark):
     assert got == [(0, 4, 4), (1, 1, 2), (2, 1, 2), (3, 3, 1), (4, 4, 4), (5, 4, 4), (5, 4, 4), (6, 6, 1), (7, 7, 1)]
     assert sorted(r.doc_id for r in one_per_class(docs).collect()) == [1, 3, 4, 6, 7]
     assert one_per_class(docs.limit(0)).count() == 0
+
+
+def test_unlike_texts_that_share_an_id_stay(spark):
+    rows = [(i, " ".join(f"{name}{j}" for j in range(30))) for i, name in ((None, "a"), (None, "b"), (None, "b"), (4, "c"), (4, "d"), (5, "d"), (6, "a"))]
+    kept = one_per_class(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text[0]) for r in kept) == [(0, "b"), (4, "c"), (4, "d"), (6, "a")]
