@@ -25,6 +25,9 @@ SHINGLE, SIMILARITY = 5, 0.8
 #: Sketches per text, shingles per sketch, and how many sketches in a row make
 #: a key: the longer keys split groups that merely share a passage.
 SKETCHES, PER_SKETCH, KEY_LENGTHS = 16, 2, (2, 4)
+#: Texts of a bucket that are compared with the others in the round after the
+#: first, and how many times as many in each further round.
+FIRST_HEADS, MORE_HEADS = 4, 8
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -187,11 +190,10 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
     ids = staged(docs.mapInPandas(sketched, "doc_id long, text_id long, keys array<long>"), work_path(spark, "sketches"))
     keyed = ids.dropDuplicates(["text_id"]).select("text_id", F.explode("keys").alias("key"))
-    heads = keyed.groupBy("key").agg(F.min("text_id").alias("head"), F.max("text_id").alias("_last")).filter("head != _last")
-    pairs = staged(keyed.join(heads, "key").filter("text_id != head").select("text_id", "head").distinct(), work_path(spark, "pairs"))
-
-    wanted = pairs.select("text_id").union(pairs.select("head")).distinct()
-    texts = docs.join(wanted, "text_id").select("text_id", "text").dropDuplicates(["text_id"])
+    buckets = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("text_id").alias("head")).filter("n > 1")
+    members = staged(keyed.join(buckets, "key"), work_path(spark, "buckets"))
+    texts = docs.join(members.select("text_id").distinct(), "text_id").select("text_id", "text").dropDuplicates(["text_id"])
+    texts = staged(texts, work_path(spark, "candidate-texts"))
 
     def accepted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -200,12 +202,34 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
                 same = [near(a, b, similarity) for a, b in zip(word_hashes(list(some.text)), word_hashes(list(some.other)))]
                 yield some.loc[same, ["a", "b"]]
 
-    texts = staged(texts, work_path(spark, "candidate-texts"))
-    links = (pairs.join(texts, "text_id")
-             .join(texts.select(F.col("text_id").alias("head"), F.col("text").alias("other")), "head")
-             .select(F.col("text_id").alias("a"), F.col("head").alias("b"), "text", "other")
-             .mapInPandas(accepted, "a long, b long"))
-    roots = components(staged(links, work_path(spark, "links")))
+    def linked(pairs: DataFrame) -> DataFrame:
+        pairs = staged(pairs.distinct(), work_path(spark, "pairs"))
+        links = (pairs.join(texts.withColumnsRenamed({"text_id": "a"}), "a")
+                 .join(texts.withColumnsRenamed({"text_id": "b", "text": "other"}), "b")
+                 .select("a", "b", "text", "other").mapInPandas(accepted, "a long, b long"))
+        return staged(links, work_path(spark, "links"))
+
+    # The first text of each bucket links most of it. Then more and more heads are
+    # compared with the later texts of other classes, until every two texts of a
+    # bucket are in one class or were compared.
+    members = members.withColumn("place", (F.col("text_id") / F.lit(2.0 ** 64) + 0.5) * F.col("n"))
+    later = members.filter("text_id != head")
+    roots = components(linked(later.select(F.col("text_id").alias("a"), F.col("head").alias("b"))))
+    start, end = 0, FIRST_HEADS
+    while True:
+        rooted = (later.filter(F.col("place") >= start).select("key", "text_id", "n", "place")
+                  .join(roots.withColumnRenamed("node", "text_id"), "text_id", "left")
+                  .withColumn("root", F.coalesce("root", "text_id")))
+        mixed = rooted.groupBy("key").agg(F.min("root").alias("_least"), F.max("root").alias("_most")).filter("_least < _most")
+        later = staged(rooted.join(mixed.select("key"), "key"), work_path(spark, "mixed-buckets"))
+        if later.isEmpty():
+            break
+        heads = later.filter(F.col("place") < end).select("key", F.col("text_id").alias("b"), F.col("root").alias("_root"))
+        links = linked(later.join(heads, "key").filter("text_id > b and root != _root").select(F.col("text_id").alias("a"), "b"))
+        if not links.isEmpty():
+            roots = components(links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+        later = later.drop("root")
+        start, end = end, end * MORE_HEADS
     rooted = (ids.select("doc_id", "text_id").join(roots.withColumnRenamed("node", "text_id"), "text_id", "left")
               .withColumn("root", F.coalesce("root", "text_id")))
     groups = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))

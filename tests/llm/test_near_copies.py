@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from tessera.llm.near_copies import classes, one_per_class, within_edits
+from tessera.llm.near_copies import classes, near, one_per_class, shingles, sketch_keys, within_edits, word_hashes
 
 
 def distance(a, b):
@@ -65,3 +65,23 @@ def test_unlike_texts_that_share_an_id_stay(spark):
     rows = [(i, " ".join(f"{name}{j}" for j in range(30))) for i, name in ((None, "a"), (None, "b"), (None, "b"), (4, "c"), (4, "d"), (5, "d"), (6, "a"))]
     kept = one_per_class(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.text[0]) for r in kept) == [(0, "b"), (4, "c"), (4, "d"), (6, "a")]
+
+
+def test_classes_follow_every_link_of_a_bucket(spark):
+    rng = random.Random(8)
+    base, rows = [f"w{i}" for i in range(300)], []
+    for _ in range(150):
+        words = list(base)
+        for _ in range(rng.randrange(4, 9)):
+            words[rng.randrange(len(words))] = f"new{rng.randrange(10 ** 6)}"
+        rows.append(" ".join(words))
+    hashes = word_hashes(rows)
+    keys = [set(sketch_keys(shingles(h)).tolist()) for h in hashes]
+    want = list(range(len(rows)))
+    for i in range(len(rows)):
+        for j in range(i):
+            if want[i] != want[j] and keys[i] & keys[j] and near(hashes[i], hashes[j]):
+                low, high = sorted((want[i], want[j]))
+                want = [low if w == high else w for w in want]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert [r.class_id for r in classes(docs).orderBy("doc_id").collect()] == want
