@@ -23,8 +23,8 @@ SOURCE_WEIGHTS = (5, 2, 1)
 BUDGET_SHARE = 1.5
 #: No source is taken more often than this.
 MAX_EPOCHS = 2
-#: Key ranges per source; a range is the largest set of rows sorted in one task.
-KEY_RANGES = 4096
+#: Key ranges per unit of the key's logarithm; the rows of a range are sorted in one task.
+KEY_RANGES = 1536
 
 
 def word_count(text: Column) -> Column:
@@ -40,6 +40,12 @@ def word_shape_weight(n_chars: Column, size: Column) -> Column:
     return F.greatest(F.lit(0.1), F.exp(-F.abs(ratio)))
 
 
+def key_range(key: Column) -> Column:
+    """Number of the range of a sampling key. Ranges are even in the logarithm: whatever
+    the weights, each is expected to hold at most 1 / (e * KEY_RANGES) of a source."""
+    return F.floor(F.log(F.greatest(key, F.lit(1e-300))) * KEY_RANGES)
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS,
                    budget_share: float = BUDGET_SHARE, max_epochs: int = MAX_EPOCHS) -> DataFrame:
     """Word targets of the sources in `sizes` (source, source_size).
@@ -96,7 +102,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, budget_share
     sources = sources.withColumn("_full", full).withColumn("_part", F.col("target") - full * F.col("source_size"))
     keyed = (light.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
              .drop("_source")
-             .withColumn("_range", F.floor((1 - F.exp(-F.col("_key"))) * KEY_RANGES)))
+             .withColumn("_range", key_range(F.col("_key"))))
 
     # words before each key range, then before each document inside its range
     before = (Window.partitionBy("source_no").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from tessera.llm.mixing import mix, mixed_documents, source_targets
+from tessera.llm.mixing import key_range, mix, mixed_documents, source_targets
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -68,3 +68,10 @@ def test_odd_rows(spark):
     got = mix(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((r.doc_id or 0, r["size"]) for r in got) == [(0, 1), (1, 0), (2, 0), (3, 2), (3, 2), (4, 0)]
     assert mix(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_key_ranges_stay_small_for_all_weights(spark):
+    keys = spark.range(100_000).select((-F.log((F.col("id") + 0.5) / 100_000)).alias("key"))
+    for weight in (0.1, 1.0, 50.0):
+        largest = keys.groupBy(key_range(F.col("key") / weight)).count().agg(F.max("count")).first()[0]
+        assert largest <= 30
