@@ -2,8 +2,8 @@
 
 Byte-pair merging joins the best-ranked neighbouring pieces first. With dropout
 some merges are passed over, so the same word appears in several segmentations
-and a model learns its parts. Whether a merge is skipped depends on a keyed hash
-only: a run can be repeated exactly. All segmentations decode to the text."""
+and a model learns its parts. Every occurrence of a word draws its own skips, by
+a keyed hash: a run can be repeated exactly. All segmentations decode to the text."""
 
 from __future__ import annotations
 
@@ -14,14 +14,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.words import WordCodes
 from tessera.sources.tables import read_table
 
-#: Share of merges skipped, and number of segmentations drawn per word.
-DROPOUT, VARIANTS = 0.1, 4
+#: Share of merges skipped.
+DROPOUT = 0.1
+#: The occurrence number that skips no merge.
+_PLAIN = -1
 
 #: How the model's pieces write a space, and what stands for that same
 #: character where a text itself has it; a lone surrogate is in no text.
@@ -34,10 +36,21 @@ _ROW = 40
 _ROWS, _NEVER = 20_000, np.iinfo(np.int64).max
 
 
+def occurrences(keys: Iterable[int], counts: np.ndarray) -> np.ndarray:
+    """A number for each word of texts with these keys and word counts, from which
+    its skips are drawn."""
+    place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    x = np.repeat(np.fromiter(keys, np.int64, len(counts)), counts).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ x >> np.uint64(32)) + place.astype(np.uint64)
+    x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return (x >> np.uint64(33)).astype(np.int64)
+
+
 class PieceCoder:
     """Segments texts with the vocabulary of a SentencePiece BPE model file."""
 
-    def __init__(self, model_file: str, dropout: float = DROPOUT, variants: int = VARIANTS, seed: int = 7):
+    def __init__(self, model_file: str, dropout: float = DROPOUT, seed: int = 7):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=model_file)
@@ -50,8 +63,7 @@ class PieceCoder:
         self._texts = {i: p.replace(_SPACE, " ").encode() for p, i in self._ids.items()}
         self._texts |= {i: bytes([b]) for b, i in enumerate(self._bytes)}
         self._cut, self._seed = int(dropout * 2 ** 32), seed
-        self._table = WordCodes(self.segment_all, variants)
-        self.variants = variants
+        self._table = WordCodes(self._plain)
         # Symbols are numbered by rank; characters that only occur inside pieces follow.
         symbols = self._ranks | {c: len(ordered) + i for i, c in enumerate(sorted(set("".join(ordered)) - self._ranks.keys()))}
         self._of_char = np.full(0x110000, -1)
@@ -63,18 +75,18 @@ class PieceCoder:
                  for i in range(1, len(p)) if p[:i] in symbols and p[i:] in symbols]
         self._pairs, self._pair_ranks = np.array(sorted(pairs), dtype=np.int64).reshape(-1, 2).T.copy()
 
-    def segment(self, word: str, variant: int = 0) -> list[int]:
-        """Piece ids of `word` and the space before it."""
+    def segment(self, word: str, variant: int = 0, made: list | None = None) -> list[int]:
+        """Piece ids of `word` and the space before it; `made` collects the merges."""
         parts = list((" " + word.replace(_SPACE, _LITERAL)).replace(" ", _SPACE))
         out = []
-        for part in self._merge(parts, variant):
+        for part in self._merge(parts, variant, made):
             if part in self._ids:
                 out.append(self._ids[part])
             else:
                 out += [self._bytes[b] for b in part.replace(_LITERAL, _SPACE).encode()]
         return out
 
-    def _merge(self, parts: list[str], variant: int) -> list[str]:
+    def _merge(self, parts: list[str], variant: int, made: list | None) -> list[str]:
         """Join neighbours, best rank first; the agenda is a heap of possible merges."""
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         ranks, agenda = self._ranks, []
@@ -90,6 +102,8 @@ class PieceCoder:
             j = after[i]
             if len(parts[i]) != left or j >= len(parts) or len(parts[j]) != right or self._skips(rank, i, variant):
                 continue  # merged meanwhile, or passed over
+            if made is not None:
+                made.append(rank << 32 | i)
             parts[i], parts[j], after[i] = parts[i] + parts[j], "", after[j]
             if after[j] < len(parts):
                 before[after[j]] = i
@@ -97,20 +111,23 @@ class PieceCoder:
             offer(i)
         return [p for p in parts if p]
 
-    def segment_all(self, words: Sequence[str], variants: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def segment_all(self, words: Sequence[str], variants: np.ndarray, merged: list | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The piece ids of all words in a row and the number of ids of each, as
-        `segment` gives them."""
+        `segment` gives them; `merged` collects word numbers and their merges."""
         lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
         by_length = np.argsort(lengths, kind="stable")
         short = by_length[:np.searchsorted(lengths[by_length], _ROW, "right")]
         found, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for at in range(0, len(short), _ROWS):
             some = short[at:at + _ROWS]
-            ids, sizes = self._segment_rows([words[i] for i in some.tolist()], lengths[some], variants[some])
+            ids, sizes = self._segment_rows([words[i] for i in some.tolist()], lengths[some], variants[some], some, merged)
             found.append(ids)
             counts.append(sizes)
         for i in by_length[len(short):].tolist():
-            ids = self.segment(words[i], int(variants[i]))
+            made = None if merged is None else []
+            ids = self.segment(words[i], int(variants[i]), made)
+            if made:
+                merged.append((np.full(len(made), i), np.array(made, dtype=np.int64)))
             found.append(np.array(ids, dtype=np.int64))
             counts.append(np.array([len(ids)]))
         ids, counts = np.concatenate(found), np.concatenate(counts)
@@ -118,7 +135,8 @@ class PieceCoder:
         starts[by_length], sizes[by_length] = np.cumsum(counts) - counts, counts
         return ids[np.arange(len(ids)) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)], sizes
 
-    def _segment_rows(self, words: list[str], lengths: np.ndarray, variants: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _segment_rows(self, words: list[str], lengths: np.ndarray, variants: np.ndarray,
+                      numbers: np.ndarray, merged: list | None) -> tuple[np.ndarray, np.ndarray]:
         """Each row of the agenda holds the ranks of a word's possible merges; in
         every step each word makes its best one."""
         width = int(lengths.max())
@@ -143,6 +161,8 @@ class PieceCoder:
             each, behind = np.arange(len(rows)), column[:part.shape[1] - 1] > at[:, None]
             part, place, agenda = (np.where(behind, x[:, 1:], x[:, :-1]) for x in (part, place, agenda))
             part[each, at] = best
+            if merged is not None:
+                merged.append((numbers[rows], best << 32 | place[each, at]))
             last = part.shape[1] - 1
             right = np.where(at < last, part[each, np.minimum(at + 1, last)], -2)
             agenda[each, at] = self._offers(best, right, place[each, at], variants)
@@ -173,11 +193,20 @@ class PieceCoder:
         h = (rank * 0x9E3779B1 + place * 0x85EBCA6B + variant * 0xC2B2AE3D + self._seed * 0x27D4EB2F) & 0xFFFFFFFF
         h = ((h ^ h >> 15) * 0x2C1B3C6D) & 0xFFFFFFFF
         h = ((h ^ h >> 12) * 0x297A2D39) & 0xFFFFFFFF
-        return (h ^ h >> 15) < self._cut
+        return ((h ^ h >> 15) < self._cut) & (variant != _PLAIN)
+
+    def _plain(self, words: Sequence[str], _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each word its ids without dropout, then the merges made, as negative numbers."""
+        merged = []
+        ids, sizes = self.segment_all(words, np.full(len(words), _PLAIN), merged)
+        owner = np.concatenate([np.repeat(np.arange(len(words)), sizes), *(o for o, _ in merged)])
+        values = np.concatenate([ids, *(-1 - m for _, m in merged)])
+        return values[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(words))
 
     def encode(self, texts: Sequence[str], keys: Iterable[int]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row and the number of ids of each. A text's
-        key varies which segmentation each of its words gets."""
+        """The ids of all texts in a row and the number of ids of each. Skips
+        depend on a text's key and the place of the word. Words of which no merge
+        is skipped have their code from the table."""
         self._table.trim()
         numbers, words = [], []
         for text in texts:
@@ -187,9 +216,17 @@ class PieceCoder:
             numbers += self._table.numbers(parts)
             words.append(len(parts))
         counts = np.array(words, dtype=np.int64)
-        place = np.arange(len(numbers)) + np.repeat(np.fromiter(keys, np.int64, len(counts)) - np.cumsum(counts) + counts, counts)
-        variant = (place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)).astype(np.int64) % self.variants
-        ids, sizes = self._table.codes(np.array(numbers, dtype=np.int64), variant)
+        numbers, variant = np.array(numbers, dtype=np.int64), occurrences(keys, counts)
+        known, sizes = self._table.codes(numbers)
+        owner, merge = np.repeat(np.arange(len(numbers)), sizes), known < 0
+        made, of = -1 - known[merge], owner[merge]
+        again = np.unique(of[self._skips(made >> 32, made & 0xFFFFFFFF, variant[of])])
+        ids, sizes = known[~merge], np.bincount(owner[~merge], minlength=len(numbers))
+        if len(again):
+            starts = np.cumsum(sizes) - sizes
+            found, lengths = self.segment_all(self._table.words(numbers[again]), variant[again])
+            starts[again], sizes[again] = len(ids) + np.cumsum(lengths) - lengths, lengths
+            ids = np.concatenate([ids, found])[np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)]
         ends = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(counts))]
         return ids, np.diff(ends)
 
@@ -216,14 +253,13 @@ def _coder(*options) -> PieceCoder:
     return PieceCoder(*options)
 
 
-def encode_documents(docs: DataFrame, model_file: str, dropout: float = DROPOUT, variants: int = VARIANTS,
-                     seed: int = 7) -> DataFrame:
+def encode_documents(docs: DataFrame, model_file: str, dropout: float = DROPOUT, seed: int = 7) -> DataFrame:
     """Piece ids of each row of `docs` (doc_id, text): doc_id, n_pieces, pieces.
 
-    One row per input row, repeated rows too. Null and empty texts have no
+    One row per input row; repeated rows draw their skips anew. Null and empty texts have no
     pieces. Other columns are left out."""
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(model_file, dropout, variants, seed)
+        coder = _coder(model_file, dropout, seed)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 doc_ids, texts, keys = batch.slice(at, 500).columns
@@ -232,7 +268,9 @@ def encode_documents(docs: DataFrame, model_file: str, dropout: float = DROPOUT,
                 yield pa.RecordBatch.from_arrays([doc_ids, pa.array(counts.astype(np.int32)), pieces],
                                                  ["doc_id", "n_pieces", "pieces"])
 
-    key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 24)
+    key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "epoch"), 24)
+    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0))
+    docs = docs.select("doc_id", "text", F.row_number().over(same).alias("epoch"))
     return docs.select(F.col("doc_id").cast("long"), "text", key).mapInArrow(
         coded, "doc_id long, n_pieces int, pieces array<int>")
 

@@ -44,6 +44,10 @@ class WordCodes:
         """The number of each word in the table, new ones included."""
         return list(map(self._index.__getitem__, words))
 
+    def words(self, numbers: np.ndarray) -> list:
+        """The words with these numbers."""
+        return list(map(self._index.keys_in_order.__getitem__, numbers.tolist()))
+
     def codes(self, numbers: np.ndarray, variants: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the numbered words in a row, and how many each word has."""
         grown = len(self._index) * self._variants - len(self._starts)

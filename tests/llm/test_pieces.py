@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from tessera.llm.pieces import PieceCoder, encode_documents
+from tessera.llm.pieces import PieceCoder, encode_documents, occurrences
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 PLAIN, VARIED = PieceCoder(MODEL, dropout=0), PieceCoder(MODEL, dropout=0.3)
@@ -56,3 +56,16 @@ def test_words_merged_side_by_side_equal_words_merged_alone(pairs):
         alone = [coder.segment(w, v) for w, v in pairs]
         assert sizes.tolist() == [len(x) for x in alone]
         assert ids.tolist() == [i for x in alone for i in x]
+
+
+def test_each_occurrence_draws_its_own_skips():
+    words = ["segmentation", "unbelievable", "x" * 60] * 300
+    ids, _ = VARIED.encode([" ".join(words)], [11])
+    alone = [VARIED.segment(w, v) for w, v in zip(words, occurrences([11], np.array([len(words)])).tolist())]
+    assert ids.tolist() == [i for x in alone for i in x]
+    assert len(set(map(tuple, alone[::3]))) > 4
+
+
+def test_repeated_documents_vary(spark):
+    docs = spark.createDataFrame([(1, "unbelievable segmentation of words " * 20)] * 3, "doc_id long, text string")
+    assert len({tuple(r.pieces) for r in encode_documents(docs, MODEL).collect()}) == 3
