@@ -1,7 +1,8 @@
 """Find the licence of every file in a tree of files.
 
-Lines that speak of a licence are compared with licence templates by the cosine
-of their TF-IDF vectors. Files without a notice of their own take the licence of
+Lines that speak of a licence, alone and joined with the lines after them, are
+compared with licence templates by the cosine of their TF-IDF vectors. An SPDX
+tag names its licence itself. Files without a notice of their own take the licence of
 the nearest directory above them that has a licence file."""
 
 from __future__ import annotations
@@ -11,13 +12,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Licences of the GNU family: SPDX identifier, name, version, date in the heading.
+_GNU = (
+    ("GPL-2.0", "GNU General Public License", "2", "June 1991"),
+    ("GPL-3.0", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
+)
 #: Notices as they appear in file headers and licence files: SPDX identifier, text.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
+    *((key, f"licensed under the {name}, version {version}") for key, name, version, _ in _GNU),
+    *((key, f"{name} Version {version}, {date}") for key, name, version, date in _GNU),
+    *((key, f"under the terms of the {name} as published by the Free Software Foundation, either version {version} of the License")
+      for key, name, version, _ in _GNU),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License"),
+    ("ISC", "Released under the ISC License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("EPL-2.0", "under the terms of the Eclipse Public License 2.0"),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("CC0-1.0", "Licensed under CC0 1.0 Universal"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("MPL-2.0", "subject to the terms of the Mozilla Public License, version 2.0"),
@@ -27,7 +46,11 @@ TEMPLATES = (
 #: Least cosine at which a line counts as the notice of a template.
 LEAST_COSINE = 0.5
 #: Lines without any of these never count as a notice.
-CUES = r"(?i)licen[cs]e|permission is hereby|redistribution and use|spdx"
+CUES = r"(?i)licen[cs]e|permission is hereby|permission to use|redistribution and use|free and unencumbered|spdx"
+#: A tag and the identifiers in it.
+TAG = r"(?i:SPDX-License-Identifier:)\s*(\(*[A-Za-z0-9.+-]+\)*(?:\s+(?:AND|OR|WITH)\s+\(*[A-Za-z0-9.+-]+\)*)*)"
+#: Notices are read up to this many lines, as headers wrap them.
+NOTICE_LINES = 3
 #: Names of files whose licence holds for their directory.
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
 
@@ -44,6 +67,9 @@ def match_notices(notices: DataFrame, templates: Sequence[tuple[str, str]] = TEM
     Terms are weighted by how rare they are among the notices, counted with their
     number n, and the templates."""
     spark = notices.sparkSession
+    tag = F.regexp_extract("notice", TAG, 1)
+    tagged = notices.filter(tag != "").select("notice", tag.alias("licence"), F.lit(1.0).alias("cosine"))
+    notices = notices.filter(tag == "")
     known = spark.createDataFrame(list(templates), "licence string, notice string")
     texts = notices.select("notice", "n", F.lit(None).cast("string").alias("licence")).unionByName(
         known.select("notice", F.lit(1).cast("long").alias("n"), "licence"))
@@ -62,7 +88,8 @@ def match_notices(notices: DataFrame, templates: Sequence[tuple[str, str]] = TEM
             .groupBy("notice", "template", "licence").agg(F.sum(F.col("w") * F.col("_w")).alias("cosine"))
             .filter(F.col("cosine") >= least_cosine)
             .groupBy("notice").agg(F.min(F.struct((-F.col("cosine")).alias("far"), "licence")).alias("best"))
-            .select("notice", F.col("best.licence").alias("licence"), (-F.col("best.far")).alias("cosine")))
+            .select("notice", F.col("best.licence").alias("licence"), (-F.col("best.far")).alias("cosine"))
+            .unionByName(tagged))
 
 
 def scan(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, least_cosine: float = LEAST_COSINE) -> DataFrame:
@@ -74,7 +101,10 @@ def scan(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, lea
     licence files. Null texts have no notice; a null path inherits nothing.
     Repeated rows are answered one by one; an empty table gives an empty result."""
     parts = F.split("path", "/")
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(CUES))
+    lines = F.split("text", "\n")
+    starts = F.transform(lines, lambda line, i: F.when(line.rlike(CUES), F.transform(
+        F.sequence(F.lit(1), F.lit(NOTICE_LINES)), lambda n: F.array_join(F.slice(lines, i + 1, n), " "))))
+    lines = F.array_distinct(F.flatten(F.filter(starts, lambda x: x.isNotNull())))
     rows = files.select("path", F.array_join(F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))), "/").alias("folder"),
                         F.element_at(parts, -1).alias("name"), F.transform(F.coalesce(lines, F.array()), lambda x: F.trim(x)).alias("notices"))
     found = rows.filter(F.size("notices") > 0).select("path", "folder", "name", F.explode("notices").alias("notice"))

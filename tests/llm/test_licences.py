@@ -23,3 +23,15 @@ def test_counts_and_odd_tables(spark):
     assert scan(df).count() == 3
     assert all(r.licence is None for r in scan(df.filter("text = ''")).collect())
     assert scan(df.limit(0)).count() == 0
+
+
+def test_tags_headings_and_wrapped_notices(spark):
+    texts = {
+        "MIT": "// SPDX-License-Identifier: MIT\ncode", "Apache-2.0": "# SPDX-License-Identifier: Apache-2.0",
+        "MIT OR Zlib": "/* SPDX-License-Identifier: MIT OR Zlib */",
+        "GPL-2.0": "  GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\nCopyright", "GPL-3.0": "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n",
+        "LGPL-3.0": "This file is licensed under the GNU Lesser General Public License, version 3.",
+        "LGPL-2.1": "# under the terms of the GNU Lesser General Public\n# License as published by the Free Software Foundation; either\n# version 2.1 of the License",
+    }
+    got = scan(spark.createDataFrame([(f"{i}/x", t) for i, t in enumerate(texts.values())], SCHEMA)).collect()
+    assert [r.licence for r in sorted(got)] == list(texts)
