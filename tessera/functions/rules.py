@@ -120,7 +120,8 @@ def basis_points(hours: str | Column, volume: str | Column) -> Column:
 
 
 def bmi(weight_kg: str | Column, height_cm: str | Column) -> Column:
-    return F.try_divide(col(weight_kg), F.pow(col(height_cm) * F.lit(0.01), 2))
+    """Body mass index: weight over squared height in metres, null at height 0."""
+    return F.try_divide(col(weight_kg), F.pow(col(height_cm) / F.lit(100.0), 2))
 
 
 def score_band(c: str | Column, bands=SCORE_BANDS) -> Column:

@@ -36,9 +36,11 @@ def format_pct(c: str | Column, digits: int = 2, from_fraction: bool = False) ->
 
 
 def percent_label(c: str | Column) -> Column:
-    """Fraction to a whole percentage label: 0.256 gives '26%'."""
-    return F.when(col(c).isNotNull(),
-                  F.concat(F.rint(col(c) * 100).cast("long").cast("string"), F.lit("%")))
+    """Fraction to a whole percentage label: 0.256 gives '26%', null stays null.
+    The percentage is first rounded to 6 decimals, so the noise of a computed
+    fraction cannot push an exact half over; a half goes to the even number."""
+    pct = F.rint(F.round(col(c) * 100, 6)).cast("long")
+    return F.concat(pct.cast("string"), F.lit("%"))
 
 
 def millions_label(c: str | Column, digits: int = 1) -> Column:
@@ -60,10 +62,11 @@ def split_first(c: str | Column, sep: str = " ") -> tuple[Column, Column]:
 SYMBOL_ALIASES = {"BTC": "XBT"}
 
 
-def pair_symbol(c: str | Column, quote: str = "USD", aliases: dict | None = None) -> Column:
-    """Upper-case a ticker, map known aliases (BTC to XBT), append the quote currency."""
-    aliases = SYMBOL_ALIASES if aliases is None else aliases
-    up = F.upper(strip(col(c)))
-    m = F.create_map(*[F.lit(x) for kv in aliases.items() for x in kv]) if aliases else None
-    base = F.coalesce(F.try_element_at(m, up), up) if m is not None else up
-    return F.concat(base, F.lit(quote))
+def ticker(c: str | Column, aliases: dict[str, str] | None = None) -> Column:
+    """A requested ticker in the price service's spelling: upper case, known
+    aliases replaced (btc, BTC and XBT all give XBT)."""
+    up = F.upper(col(c))
+    out = up
+    for name, used in (SYMBOL_ALIASES if aliases is None else aliases).items():
+        out = F.when(up == name, used).otherwise(out)
+    return out

@@ -91,11 +91,15 @@ def semi_join(df: DataFrame, other: DataFrame, on, anti: bool = False) -> DataFr
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join on `keys` where a missing key equals itself; keys appear once."""
+    """Equi-join on `keys` where a missing key equals itself; keys appear once,
+    and rows that only the right side has keep theirs in a right or full join."""
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                      *[c for c in right.columns if c not in keys])
     cond = None
     for k in keys:
         e = left[k].eqNullSafe(r[f"_r_{k}"])
         cond = e if cond is None else cond & e
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+    j = left.join(r, cond, how)
+    if how.replace("_", "").removesuffix("outer") in ("right", "full"):
+        j = j.withColumns({k: F.coalesce(k, f"_r_{k}") for k in keys})
+    return j.drop(*[f"_r_{k}" for k in keys])

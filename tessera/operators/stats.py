@@ -161,6 +161,36 @@ def correlation_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return one.select(F.inline(F.array(*structs)))
 
 
+def co_moments(df: DataFrame, cols: Sequence[str], centre: DataFrame) -> DataFrame:
+    """Lower triangle of the correlation matrix of many columns, one row per pair
+    (name later in `cols` than other) with its Pearson r, null when either
+    column is constant. Rows with a missing value in any column are left out.
+
+    `centre` holds one row with a value near the mean of each column (the mean
+    over a wider table will do). Sums of products are taken of the distances
+    from it, so they don't cancel as raw sums of squares do, and all pairs share
+    one set of sums: k (k + 1) / 2 + k of them instead of several per pair."""
+    c0 = centre.select(F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in cols])).scalar()
+    whole = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna().withColumn("_centre", c0)
+    near = whole.select(*[(F.col(c) - F.col("_centre")[i]).alias(f"_{i}") for i, c in enumerate(cols)])
+    k = range(len(cols))
+    sums = near.agg(F.count(F.lit(1)).alias("n"),
+                    F.array(*[F.expr(f"sum(_{i})") for i in k]).alias("s"),
+                    F.array(*[F.expr(f"min(_{i}) = max(_{i})") for i in k]).alias("flat"),
+                    F.array(*[F.expr(f"sum(_{i} * _{j})") for i in k for j in range(i + 1)]).alias("p"))
+    # the products stand row after row of the triangle: (0, 0), (1, 0), (1, 1), (2, 0), ...
+    pairs = F.expr("array(" + ", ".join(f"struct({i} AS i, {j} AS j)" for i in k for j in range(i)) + ")")
+
+    def moment(a: str, b: str) -> Column:
+        return F.expr(f"p[CAST({a} * ({a} + 1) / 2 AS INT) + {b}] - s[{a}] * s[{b}] / n")
+
+    names = F.array(*[F.lit(c) for c in cols])
+    r = F.try_divide(moment("i", "j"), F.sqrt(moment("i", "i")) * F.sqrt(moment("j", "j")))
+    return sums.select("*", F.inline(pairs)).select(
+        names[F.col("i")].alias("name"), names[F.col("j")].alias("other"),
+        F.when(~F.col("flat")[F.col("i")] & ~F.col("flat")[F.col("j")], r).alias("r"))
+
+
 def linear_fit(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
     """Least-squares y = intercept + slope * x per group, with r2 and n."""
     xs, ys = F.col(x).cast("double"), F.col(y).cast("double")

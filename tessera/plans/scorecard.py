@@ -7,9 +7,10 @@ with the facts) is broadcast after a size check."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions import numeric as nm
 from tessera.functions import rules
 from tessera.functions import time as tm
 from tessera.operators import ordered, profile, relational, reshape
@@ -251,6 +252,36 @@ GROUP BY 1, 2, 3, 4, 5
 """
 
 
+def buffer_weeks(daily: DataFrame) -> DataFrame:
+    """Weekly totals of the daily buffer hours per facility and region, with the
+    change from the calendar week just before: null where that week has no row,
+    so a change never spans a gap."""
+    week = F.date_trunc("week", "date").cast("date")
+    w = daily.groupBy("facility_id", "region_code", week.alias("week_start")).agg(
+        F.sum("total_buffer_hours").alias("total_buffer_hours"))
+    before = F.lag(F.struct("week_start", "total_buffer_hours")).over(
+        Window.partitionBy("facility_id", "region_code").orderBy("week_start"))
+    adjacent = before["week_start"] == F.date_sub("week_start", 7)
+    return w.select("facility_id", "region_code", "week_start", tm.iso_week("week_start").cast("int").alias("week_number"),
+                    "total_buffer_hours",
+                    F.when(adjacent, F.col("total_buffer_hours") - before["total_buffer_hours"]).alias("change_hours"))
+
+
+def buffer_hours_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Buffer hours per hub facility, region and ISO week with the change from the week before."""
+    return buffer_weeks(buffer_hours_daily(spark, root))
+
+
+BUFFER_HOURS_WEEKLY_SQL = f"""
+WITH w AS (SELECT facility_id, region_code, CAST(date_trunc('week', date) AS DATE) AS week_start,
+                  SUM(total_buffer_hours) AS h FROM ({BUFFER_HOURS_DAILY_SQL}) GROUP BY 1, 2, 3)
+SELECT w.facility_id, w.region_code, w.week_start, CAST(weekofyear(w.week_start) AS INTEGER) AS week_number,
+       w.h AS total_buffer_hours, w.h - p.h AS change_hours
+FROM w LEFT JOIN w p ON p.facility_id = w.facility_id AND p.region_code IS NOT DISTINCT FROM w.region_code
+                    AND p.week_start = w.week_start - 7
+"""
+
+
 def alignment(speed: DataFrame, buffer: DataFrame, quality: DataFrame) -> DataFrame:
     """Full outer alignment on facility, date, week and year. Joining by name
     coalesces the keys; region is the snapshot's country code, else the buffer
@@ -289,6 +320,36 @@ def scorecard_sla_rows(spark: SparkSession, root: str) -> DataFrame:
     return sla_rows(aligned(Tables(spark, root)), sla_table(spark))
 
 
+def target_attainment(runs: DataFrame, sla: DataFrame) -> DataFrame:
+    """Per configured facility and process and day, how many runs kept their
+    target in minutes. Runs without a usable duration are counted apart and
+    leave the share alone."""
+    r = runs.join(F.broadcast(sla), (runs["facility_id"] == sla["facility_id"])
+                  & (runs["process_area"] == sla["process_type"])).drop(runs["facility_id"])
+    measured = F.coalesce(F.col("total_downtime_minutes") >= 0, F.lit(False))
+    g = r.groupBy("facility_id", "process_type", F.col("event_date").alias("date"), "sla_minutes").agg(
+        F.count_if(measured).alias("n_runs"),
+        F.count_if(measured & (F.col("total_downtime_minutes") <= F.col("sla_minutes"))).alias("n_within"),
+        F.count_if(~measured).alias("n_unmeasured"))
+    return g.withColumn("pct_within", nm.percent("n_within", "n_runs"))
+
+
+def service_target_attainment(spark: SparkSession, root: str) -> DataFrame:
+    """Share of process runs finished within their service target, per facility, process and day."""
+    return target_attainment(forecast.downtime_runs(spark, root), sla_table(spark))
+
+
+SERVICE_TARGET_ATTAINMENT_SQL = f"""
+WITH sla(facility_id, process_type, sla_minutes) AS (VALUES {', '.join(str(c) for c in SLA_CONFIG)})
+SELECT *, 100.0 * n_within / nullif(n_runs, 0) AS pct_within
+FROM (SELECT s.facility_id, s.process_type, event_date AS date, s.sla_minutes,
+             COUNT(*) FILTER (WHERE m >= 0) AS n_runs, COUNT(*) FILTER (WHERE m BETWEEN 0 AND s.sla_minutes) AS n_within,
+             COUNT(*) FILTER (WHERE m IS NULL OR m < 0) AS n_unmeasured
+      FROM (SELECT *, total_downtime_minutes AS m FROM ({forecast.DOWNTIME_RUNS_SQL})) r
+      JOIN sla s ON s.facility_id = r.facility_id AND s.process_type = r.process_area GROUP BY 1, 2, 3, 4)
+"""
+
+
 def catalogue() -> list[dict]:
     """The metric catalogue: category, subcategory, metric, unit, three order
     keys and the value column of each metric row."""

@@ -90,6 +90,21 @@ WHERE v.facility_id IN (SELECT facility_id FROM facility_dim) AND v.volume_metri
 """
 
 
+def volume_ingest_rerun(spark: SparkSession, root: str) -> DataFrame:
+    """The clean volume table after one delivery came twice and a second one
+    brought repeated, corrected and new rows for days already loaded."""
+    t = Tables(spark, root)
+    target = work_path(spark, "volume_ingest_rerun")
+    for name in ("volume_facts", "volume_facts", "volume_redelivery"):
+        ingest_batch(spark, getattr(t, name), t.facility_dim, target, name)
+    return read_clean(spark, target)
+
+
+VOLUME_INGEST_RERUN_SQL = f"""
+{VOLUME_INGEST_SQL} UNION {VOLUME_INGEST_SQL.replace("FROM volume_facts", "FROM volume_redelivery")}
+"""
+
+
 def volume_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The raw volume rows the ingestion sets aside, each with the rules it
     breaks (comma-separated, in rule order) and the delivery it came in;

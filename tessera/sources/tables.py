@@ -39,6 +39,13 @@ SCHEMAS = {
                    "yoy_change double",
     "root_causes": "site string, start string, `end` string, process_path string, category string, "
                    "subcategory string, root_cause string, commentary string, metric_a_bps double",
+    "volume_redelivery": "facility_id string, volume_metric double, metric_date timestamp_ntz, "
+                         "metric_type string",
+    "price_responses": "response_id bigint, symbol string, requested_at timestamp_ntz, payload string",
+    "census_people": "sample_weight bigint, age int, education string, occupation string, race string, "
+                     "sex string, hours_per_week int, native_country string, salary string",
+    "medical_exams": "exam_id bigint, age int, gender int, height double, weight double, ap_hi int, "
+                     "ap_lo int, cholesterol int, gluc int, smoke int, alco int, active int, cardio int",
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, "
               "value double, props string",
     "lineitem": "l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int, "
