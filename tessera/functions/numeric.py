@@ -62,22 +62,22 @@ def percent_nonzero(part: str | Column, whole: str | Column) -> Column:
     return F.try_divide(F.nullif(col(part), F.lit(0)) * F.lit(100.0), col(whole))
 
 
-def exact_mean(c: str | Column, scale: int = 15) -> Column:
-    """Aggregate: the mean of the values read as decimals with `scale` places,
-    computed in decimal arithmetic (no float summation noise)."""
-    return F.avg(col(c).cast(f"decimal(38,{scale})"))
-
-
 def mean_round_even(c: str | Column, digits: int, scale: int = 15) -> Column:
-    """Aggregate: the exact decimal mean rounded half to even to `digits`
-    places, so a mean that lies exactly on a half always rounds to even."""
-    return F.bround(exact_mean(c, scale), digits).cast("double")
-
-
-def exact_pct_change_round_even(new: str | Column, base: str | Column, digits: int = 2,
-                                scale: int = 15) -> Column:
-    """(new - base) / base * 100 in decimal arithmetic, rounded half to even;
-    null when base is 0 or null."""
-    n = col(new).cast(f"decimal(38,{scale})")
-    b = col(base).cast(f"decimal(38,{scale})")
-    return F.bround(F.try_divide((n - b) * F.lit(100), b), digits).cast("double")
+    """Aggregate: the mean of the values read as decimals with `scale` places,
+    rounded half to even to `digits` places, so a mean that lies exactly on a
+    half always rounds to even. Groups with values too large for such decimals
+    take the mean of the doubles."""
+    d = col(c).try_cast(f"decimal(38,{scale})")
+    exact = F.when(F.count(d) == F.count(col(c)), F.bround(F.try_avg(d), digits).cast("double"))
+    return F.coalesce(exact, round_even(F.avg(col(c)), digits))
+
+
+def exact_pct_change_round_even(new: str | Column, base: str | Column, digits: int = 2) -> Column:
+    """(new - base) / base * 100 in decimal arithmetic, rounded once, half to
+    even; null when base is 0 or null. Both inputs are read at 4 decimals; these
+    types leave the quotient 15 places. Values too large for them are compared
+    as doubles."""
+    n, b = (col(c).try_cast("decimal(18,4)") for c in (new, base))
+    exact = F.bround(F.try_divide((n - b) * F.lit(100).cast("decimal(3,0)"), b), digits).cast("double")
+    rough = round_even(F.try_divide((col(new) - col(base)) * F.lit(100.0), col(base)), digits)
+    return F.when(n.isNotNull() & b.isNotNull(), exact).otherwise(rough)

@@ -34,8 +34,10 @@ def of_symbols(responses: DataFrame, symbols: Sequence[str] | None = None) -> Da
 
 
 def candles(responses: DataFrame, symbols: Sequence[str] | None = None) -> DataFrame:
-    """Every stored candle of the usable responses, with the response it is from."""
-    return (payloads.flatten_candles(of_symbols(responses, symbols), keep=["symbol", "requested_at", "response_id"])
+    """Every stored candle of the usable responses, with the response it is from
+    and the time of the latest candle there."""
+    return (payloads.flatten_candles(of_symbols(responses, symbols), keep=["symbol", "requested_at", "response_id"],
+                                     series_end="series_end")
             .withColumnRenamed("candle_time", "close_time").filter(F.col("close_time").isNotNull()))
 
 
@@ -104,11 +106,8 @@ def stored_hours(responses: DataFrame, start: dt.datetime = HISTORY_FROM,
     """Per symbol and stored candle time on the full hour from `start` on,
     whether some response holds it finished, that is together with a later
     candle. Candles off the hour are left out: they fill no hour."""
-    c = candles(responses, symbols)
-    one = Window.partitionBy("response_id", "symbol")
-    done = c.withColumn("_done", F.col("close_time") < F.max("close_time").over(one))
-    return (done.filter(F.col("close_time") >= _moment(start))
-            .groupBy("symbol", "close_time").agg(F.bool_or("_done").alias("finished")))
+    c = candles(responses, symbols).filter(F.col("close_time") >= _moment(start))
+    return c.groupBy("symbol", "close_time").agg(F.bool_or(F.col("close_time") < F.col("series_end")).alias("finished"))
 
 
 def missing_ranges(hours: DataFrame, symbols: DataFrame, start: dt.datetime = HISTORY_FROM) -> DataFrame:

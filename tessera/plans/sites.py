@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import numeric as nm
 from tessera.functions import text as tx
 from tessera.functions import time as tm
-from tessera.operators import relational, reshape, stats
+from tessera.operators import columns, relational, reshape, stats
 from tessera.session import work_path
-from tessera.sources.report import report_listing, write_report
+from tessera.sources.report import publish, write_report
 from tessera.sources.tables import Tables
 
 SERIES_SITE = "FAC002"
@@ -118,14 +118,63 @@ SELECT site, week, quantile_cont(metric_b_value, 0.5) AS median_metric_b FROM ({
 """
 
 
-def weekly_site_review(spark: SparkSession, root: str) -> DataFrame:
+def weekly_site_review(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Whole weekly site review: detail, site-by-week pivot and site totals
     written as one named set of tables; returns one row per written table."""
     detail = site_weekly_detail(spark, root)
     tables = {"dashboard": detail, "wide": week_pivot(detail), "total": site_sums(detail)}
-    path = work_path(spark, "weekly_site_review")
-    write_report(tables, path)
-    return report_listing(spark, path, list(tables))
+    return publish(out or work_path(spark, "weekly_site_review"), tables)
+
+
+# ---- review of a rate ---------------------------------------------------------
+
+def site_rates(raw: DataFrame, rate: str = "yoy_change") -> DataFrame:
+    """The mean rate per site, region and week, and over all rows of the site,
+    each also as a percent label. Both means come from the same sums and
+    counts, so the rows are read once and no label is ever averaged."""
+    sums = raw.groupBy("site", "region", "week").agg(F.sum(rate).alias("_sum"), F.count(rate).alias("_n"))
+    site = Window.partitionBy("site")
+    means = sums.select("site", "region", "week", F.try_divide("_sum", "_n").alias("rate"),
+                        F.try_divide(F.sum("_sum").over(site), F.sum("_n").over(site)).alias("site_rate"))
+    return means.select("site", "region", "week", "rate", tx.percent_label("rate").alias("rate_label"),
+                        "site_rate", tx.percent_label("site_rate").alias("site_rate_label"))
+
+
+def rate_weeks(raw: DataFrame) -> list[str]:
+    """The week labels present ('2025-W07') in calendar order, texts of another
+    form last. They become columns, so there are as many as a table can have."""
+    number = lambda i: F.regexp_extract("week", r"^(\d{4})-W(\d{1,2})$", i).try_cast("int").asc_nulls_last()
+    weeks = raw.filter(F.col("week").isNotNull()).select("week").distinct()
+    return [r[0] for r in weeks.orderBy(number(1), number(2), "week").collect()]
+
+
+def site_rate_tables(raw: DataFrame, rate: str = "yoy_change") -> dict[str, DataFrame]:
+    """The tables of the review: `detail` (one row per site, region and week),
+    `wide` (one row per site, a labelled column per week, weeks without a rate
+    left null) and `total` (the mean of each site)."""
+    detail = site_rates(raw, rate)
+    weekly = raw.groupBy("site", "week").agg(tx.percent_label(F.avg(rate)).alias("rate_label"))
+    return {"detail": detail, "wide": columns.pivot_wide(weekly, ["site"], "week", "rate_label", rate_weeks(raw)),
+            "total": detail.select("site", "site_rate", "site_rate_label").distinct()}
+
+
+def site_rate_review(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Weekly review of the year-over-year change per site, written as one set
+    of tables under `out`; returns the written detail rows."""
+    written = write_report(site_rate_tables(Tables(spark, root).site_weekly),
+                           out or work_path(spark, "site_rate_review"))
+    return spark.read.parquet(written["detail"])
+
+
+def _percent_sql(c: str) -> str:
+    return f"CAST(CAST(round_even(round({c} * 100, 6), 0) AS BIGINT) AS VARCHAR) || '%'"
+
+
+SITE_RATE_REVIEW_SQL = f"""
+SELECT site, region, week, rate, {_percent_sql('rate')} AS rate_label, site_rate, {_percent_sql('site_rate')} AS site_rate_label
+FROM (SELECT site, region, week, AVG(yoy_change) AS rate FROM site_weekly GROUP BY 1, 2, 3)
+JOIN (SELECT site, AVG(yoy_change) AS site_rate FROM site_weekly GROUP BY 1) USING (site)
+"""
 
 
 # ---- root causes -----------------------------------------------------------
@@ -183,12 +232,10 @@ SELECT root_cause, COALESCE(SUM(metric_a_bps), 0.0) AS bps FROM root_causes GROU
 """
 
 
-def root_cause_review(spark: SparkSession, root: str) -> DataFrame:
+def root_cause_review(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Whole root-cause job: dashboard rows with weekdays, bps by path and cause,
     and by cause, written as one set of tables; returns one row per table."""
     raw = Tables(spark, root).root_causes
     tables = {"dashboard": cause_weekdays(raw), "bps_by_path": bps_by(raw, ["process_path", "root_cause"]),
               "bps_by_cause": bps_by(raw, ["root_cause"])}
-    path = work_path(spark, "root_cause_review")
-    write_report(tables, path)
-    return report_listing(spark, path, list(tables))
+    return publish(out or work_path(spark, "root_cause_review"), tables)

@@ -11,7 +11,7 @@ from tessera.functions import time as tm
 from tessera.operators import ordered, profile, relational, stats
 from tessera.plans import performance, quality, shift, volume
 from tessera.session import work_path
-from tessera.sources.report import report_listing, write_report
+from tessera.sources.report import publish
 from tessera.sources.tables import Tables
 
 BALANCE_THRESHOLD = 5000.0
@@ -91,11 +91,11 @@ def sales_tables(orders: DataFrame, lineitem: DataFrame, part: DataFrame, custom
             "segment_orders": segments, "nation_month_spread": spread}
 
 
-def sales_profile(spark: SparkSession, root: str) -> DataFrame:
+def sales_profile(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Sales profile over orders, line items, parts, customers and nations,
     written as one named set of tables; returns their listing."""
     t = Tables(spark, root)
-    return _publish(spark, "sales_profile", sales_tables(t.orders, t.lineitem, t.part, t.customer, t.nation))
+    return publish(out or work_path(spark, "sales_profile"), sales_tables(t.orders, t.lineitem, t.part, t.customer, t.nation))
 
 
 def price_trend(orders: DataFrame, recent_from: int = TREND_RECENT_YEAR, to_year: int = PROJECT_TO_YEAR) -> DataFrame:
@@ -236,13 +236,7 @@ def summary_table(df: DataFrame, numeric_cols, time_cols) -> DataFrame:
     return m.join(q.drop("n"), "column_name", "left")
 
 
-def _publish(spark: SparkSession, name: str, tables: dict) -> DataFrame:
-    path = work_path(spark, name)
-    write_report(tables, path)
-    return report_listing(spark, path, list(tables))
-
-
-def activity_study(spark: SparkSession, root: str) -> DataFrame:
+def activity_study(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Facility activity study: distinct facility counts, summaries of volume and
     buffer minutes, weekday hours in long form, the weekday merge of volume
     and buffer days, and a fit of actual on forecast with its band."""
@@ -258,7 +252,7 @@ def activity_study(spark: SparkSession, root: str) -> DataFrame:
         "weekday_merge": weekday_merge(t.volume_facts, t.buffer_events),
         "fit_band": stats.fit_band(t.forecast_metrics, "forecast_value_a", "actual_value_a", 80, 0.95),
     }
-    return _publish(spark, "activity_study", tables)
+    return publish(out or work_path(spark, "activity_study"), tables)
 
 
 def cohort_durations(events: DataFrame) -> DataFrame:
@@ -295,18 +289,18 @@ FROM value_snapshots WHERE year(snapshot_date) = 2025 GROUP BY 1
 """
 
 
-def cohort_trends(spark: SparkSession, root: str) -> DataFrame:
+def cohort_trends(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Cohort trends: event counts per week label, mean value per quarter, and
     months since each facility's first event, by month."""
     t = Tables(spark, root)
     e = t.quality_events
     weekly = e.groupBy(tm.week_label("event_date").alias("week_label")).agg(F.count(F.lit(1)).alias("n_events"))
     quarterly = quarterly_means(t.value_snapshots)
-    return _publish(spark, "cohort_trends", {"weekly_events": weekly, "quarterly_value": quarterly,
-                                             "durations_by_month": cohort_durations(e)})
+    return publish(out or work_path(spark, "cohort_trends"), {
+        "weekly_events": weekly, "quarterly_value": quarterly, "durations_by_month": cohort_durations(e)})
 
 
-def seasonality_review(spark: SparkSession, root: str) -> DataFrame:
+def seasonality_review(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Hot-spot facilities, weekday spread of daily units, and each month's share
     of its year over the earlier (before 2025) and current periods appended."""
     t = Tables(spark, root)
@@ -314,18 +308,18 @@ def seasonality_review(spark: SparkSession, root: str) -> DataFrame:
     v = t.volume_facts
     earlier, current = v.filter(F.col("metric_date") < cut), v.filter(F.col("metric_date") >= cut)
     combined = earlier.unionByName(current)
-    return _publish(spark, "seasonality_review", {
+    return publish(out or work_path(spark, "seasonality_review"), {
         "hotspots": quality.hotspots(t.quality_events),
         "weekday_spread": quality.weekday_spread(t.quality_events),
         "monthly_share": volume.share_of_year(combined)})
 
 
-def missing_data_audit(spark: SparkSession, root: str) -> DataFrame:
+def missing_data_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Missing-data audit: rows missing values by country, drop impact,
     backfilled readings and country volume totals without the top four."""
     t = Tables(spark, root)
     clean = shift.clean_readings(t.shift_readings).select("row_no", "actual_value")
-    return _publish(spark, "missing_data_audit", {
+    return publish(out or work_path(spark, "missing_data_audit"), {
         "missing_by_country": performance.missing_by_country_of(t.performance_log),
         "dropna_impact": profile.dropna_impact(t.performance_log),
         "backfilled_readings": ordered.backfill(clean, "actual_value", "row_no", "filled_actual"),

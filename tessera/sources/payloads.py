@@ -50,15 +50,19 @@ def _candle_keys(res: Column) -> Column:
     return F.filter(F.map_keys(res), lambda k: k != F.lit(CURSOR_KEY))
 
 
-def flatten_candles(payloads: DataFrame, payload: str = "payload", keep: Sequence[str] = ()) -> DataFrame:
+def flatten_candles(payloads: DataFrame, payload: str = "payload", keep: Sequence[str] = (),
+                    series_end: str | None = None) -> DataFrame:
     """One row per candle of every readable, error-free response: the `keep`
     columns of its response, the pair, the candle's time as a wall-clock UTC
     timestamp and its open, high, low, close and volume as doubles. A price
-    that is not a number becomes null."""
+    that is not a number becomes null. `series_end` names a further column for
+    the time of the latest candle in the same series."""
     p = _parsed(payloads, payload).filter((F.coalesce(F.size("_err"), F.lit(0)) <= 0) & F.col("_res").isNotNull())
     pairs = p.select(*keep, F.explode(F.col("_res")).alias("pair", "_series")).filter(F.col("pair") != CURSOR_KEY)
-    rows = pairs.select(*keep, "pair",
-                        F.explode(F.try_variant_get("_series", "$", "array<array<string>>")).alias("_c"))
+    series = pairs.withColumn("_rows", F.try_variant_get("_series", "$", "array<array<string>>"))
+    last = [] if series_end is None else [tm.from_epoch(F.array_max(F.transform(
+        "_rows", lambda c: F.get(c, F.lit(TIME_POS)).try_cast("long")))).alias(series_end)]
+    rows = series.select(*keep, "pair", *last, F.explode("_rows").alias("_c"))
 
     def at(i: int, t: str) -> Column:
         return F.get(F.col("_c"), i).try_cast(t)
@@ -66,7 +70,7 @@ def flatten_candles(payloads: DataFrame, payload: str = "payload", keep: Sequenc
     return rows.select(*keep, "pair", tm.from_epoch(at(TIME_POS, "long")).alias("candle_time"),
                        at(OPEN_POS, "double").alias("open_price"), at(HIGH_POS, "double").alias("high_price"),
                        at(LOW_POS, "double").alias("low_price"), at(CLOSE_POS, "double").alias("close_price"),
-                       at(VOLUME_POS, "double").alias("volume"))
+                       at(VOLUME_POS, "double").alias("volume"), *([series_end] if series_end else []))
 
 
 def payload_errors(payloads: DataFrame, payload: str = "payload", keep: Sequence[str] = ()) -> DataFrame:

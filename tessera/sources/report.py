@@ -44,17 +44,24 @@ def read_report(spark: SparkSession, path: str, names: Sequence[str], fmt: str =
 
 def report_listing(spark: SparkSession, path: str, names: Sequence[str], fmt: str = "parquet") -> DataFrame:
     """One row per written table: its name, row and column counts, counted by
-    Spark from the written files."""
+    Spark from the written files, and the folder it lies in."""
     parts = []
     for n, df in read_report(spark, path, names, fmt).items():
         parts.append(df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(n).alias("table_name"), "n_rows", F.lit(len(df.columns)).alias("n_columns")))
+            F.lit(n).alias("table_name"), "n_rows", F.lit(len(df.columns)).alias("n_columns"),
+            F.lit(f"{path.rstrip('/')}/{n}").alias("path")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def publish(path: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Write the tables as one report under `path` and list them."""
+    write_report(tables, path)
+    return report_listing(next(iter(tables.values())).sparkSession, path, list(tables))
+
+
 def staged(df: DataFrame, path: str) -> DataFrame:
     """Write `df` as a Parquet table at `path` and return the table read back:
     a plan that several later steps read is computed once, and its lineage ends

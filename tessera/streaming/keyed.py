@@ -15,6 +15,10 @@ with the same `combine`, which must be associative per key (latest row,
 sums, flags, sets). Every `compact_every` deltas the reduced table is written
 as a new base, so a read never combines more than that many deltas. Parts
 older than the latest base are no longer read. One writer at a time.
+
+A merge can also record what it changes in the stored rows. That record is a
+part of its own, committed by the same log file as the batch: either both
+count or neither, and a repeated batch adds nothing to it.
 """
 
 from __future__ import annotations
@@ -39,13 +43,20 @@ class KeyedTable:
         self.combine = combine
         self.compact_every = compact_every
 
-    def _entries(self) -> list:
+    def _log(self) -> DataFrame | None:
         try:
-            log = self.spark.read.schema(LOG_SCHEMA).json(f"{self.path}/_log")
+            return self.spark.read.schema(LOG_SCHEMA).json(f"{self.path}/_log")
         except AnalysisException:
+            return None
+
+    def _entries(self, batch_id: str | None = None) -> list:
+        """The log from the latest base on, so at most `compact_every` merges,
+        and the entries of one batch however old they are."""
+        log = self._log()
+        if log is None:
             return []
-        # one small row per commit
-        return log.collect()
+        base = log.filter(F.col("kind") == "base").agg(F.coalesce(F.max("version"), F.lit(0))).scalar()
+        return log.filter((F.col("version") >= base) | (F.col("batch_id") == F.lit(batch_id))).collect()
 
     def _new_part(self, version: int) -> str:
         return f"v={version:08d}-{uuid.uuid4().hex}"
@@ -59,10 +70,12 @@ class KeyedTable:
         return base, deltas
 
     def applied(self) -> set[str]:
-        return {e["batch_id"] for e in self._entries()}
+        """The ids of all merged batches."""
+        log = self._log()
+        return set() if log is None else {r[0] for r in log.filter(F.col("kind") == "delta").select("batch_id").collect()}
 
-    def _combined(self, versions: list[int], combine: Combine | None) -> DataFrame:
-        where = {e["version"]: e["part"] for e in self._entries()}
+    def _combined(self, entries: list, versions: list[int], combine: Combine | None) -> DataFrame:
+        where = {e["version"]: e["part"] for e in entries if e["kind"] != "changes"}
         parts = [self.spark.read.parquet(f"{self.path}/{where[v]}") for v in versions]
         if len(parts) == 1:
             return parts[0]
@@ -77,38 +90,52 @@ class KeyedTable:
         return max((e["version"] for e in self._entries()), default=0) + 1
 
     def read(self) -> DataFrame | None:
-        base, deltas = self._live(self._entries())
+        entries = self._entries()
+        base, deltas = self._live(entries)
         live = ([base] if base else []) + deltas
         if not live:
             return None
-        return self._combined(live, self.combine)
+        return self._combined(entries, live, self.combine)
+
+    def changes(self) -> DataFrame | None:
+        """The recorded changes of all merges (None before the first record)."""
+        log = self._log()
+        parts = [] if log is None else log.filter(F.col("kind") == "changes").select("part").collect()
+        return self.spark.read.parquet(*[f"{self.path}/{r[0]}" for r in parts]) if parts else None
 
-    def _commit(self, version: int, batch_id: str, kind: str, part: str) -> None:
-        (self.spark.createDataFrame([(version, str(batch_id), kind, part)], LOG_SCHEMA).coalesce(1)
+    def _commit(self, batch_id: str, entries: list[tuple[int, str, str]]) -> None:
+        """Log parts as (version, kind, folder); one file, so all count at once."""
+        (self.spark.createDataFrame([(v, str(batch_id), kind, part) for v, kind, part in entries], LOG_SCHEMA).coalesce(1)
          .write.mode("append").json(f"{self.path}/_log"))
 
-    def merge(self, batch: DataFrame, batch_id: str, combine: Combine | None = None) -> bool:
-        """Merge `batch` unless `batch_id` was applied before. Returns True when merged."""
+    def merge(self, batch: DataFrame, batch_id: str, combine: Combine | None = None,
+              record: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None) -> bool:
+        """Merge `batch` unless `batch_id` was applied before. Returns True when
+        merged. `record(stored rows, batch)` gives the rows to keep as the
+        record of what the batch changes (see `changes`)."""
         combine = combine or self.combine
         self.combine = combine
-        entries = self._entries()
+        entries = self._entries(batch_id)
         if batch_id in {e["batch_id"] for e in entries}:
             return False
         nxt = max((e["version"] for e in entries), default=0) + 1
         part = self._new_part(nxt)
+        written = [(nxt, "delta", part)]
+        if record is not None:
+            record(self.read(), batch).write.mode("errorifexists").parquet(f"{self.path}/changes-{part}")
+            written.append((nxt, "changes", f"changes-{part}"))
         combine(batch).write.mode("errorifexists").parquet(f"{self.path}/{part}")
-        self._commit(nxt, batch_id, "delta", part)
+        self._commit(batch_id, written)
         base, deltas = self._live(entries)
-        deltas = deltas + [nxt]
-        if len(deltas) >= self.compact_every:
-            self.compact(([base] if base else []) + deltas, nxt + 1)
+        if len(deltas) + 1 >= self.compact_every:
+            self.compact(nxt + 1)
         return True
 
-    def compact(self, live: list[int], version: int) -> None:
+    def compact(self, version: int) -> None:
         """Write the reduced table as a new base part."""
         part = self._new_part(version)
-        self._combined(live, self.combine).write.mode("errorifexists").parquet(f"{self.path}/{part}")
-        self._commit(version, f"compact-{version}", "base", part)
+        self.read().write.mode("errorifexists").parquet(f"{self.path}/{part}")
+        self._commit(f"compact-{version}", [(version, "base", part)])
 
 
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -4,9 +4,10 @@ of batches gives the same table as merging it at once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators import relational
 from tessera.session import work_path
 from tessera.sources.tables import Tables
 from tessera.streaming.keyed import KeyedTable, latest_by
@@ -14,6 +15,8 @@ from tessera.streaming.keyed import KeyedTable, latest_by
 FORECAST_KEY = ("facility_id", "forecast_timestamp")
 FORECAST_COLUMNS = ("region", "facility_id", "forecast_timestamp", "last_update_date", "forecast_value_a",
                     "forecast_value_b", "actual_value_a", "actual_value_b")
+# The latest update wins; ties go to the greatest remaining values.
+FORECAST_ORDER = ("last_update_date", "region", "forecast_value_a", "forecast_value_b", "actual_value_a", "actual_value_b")
 RUN_KEY = ("facility_id", "country", "facility_type", "process_name", "process_group", "start_time", "end_time")
 HOURS = ("total_hours", "metric_a_hours", "metric_b_hours", "metric_c_hours", "metric_d_hours", "metric_e_hours")
 
@@ -29,8 +32,7 @@ def merge_forecasts(table: KeyedTable, batch: DataFrame, batch_id: str) -> bool:
 
 
 def latest_forecasts(u: DataFrame) -> DataFrame:
-    order = ["last_update_date"] + [c for c in FORECAST_COLUMNS if c not in FORECAST_KEY and c != "last_update_date"]
-    return latest_by(u, FORECAST_KEY, order)
+    return latest_by(u, FORECAST_KEY, FORECAST_ORDER)
 
 
 def forecast_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -56,6 +58,58 @@ WHERE rn = 1
 """
 
 
+# ---- what an upsert replaces ----------------------------------------------------
+
+CHANGE_VALUES = ("forecast_value_a", "forecast_value_b")
+
+
+def forecast_changes(stored: DataFrame | None, delivery: DataFrame) -> DataFrame:
+    """The stored forecasts that a delivery replaces, as they were and as they
+    become. A delivery may hold several daily batches (by the date of
+    last_update_date, undated rows first); they count one after the other, so a
+    delivery of a year gives the same changes as a delivery a day. A row is
+    replaced only by a later update; the first row of a key replaces nothing."""
+    d = delivery.select(*FORECAST_COLUMNS).withColumn("batch_date", F.to_date("last_update_date"))
+    steps = latest_by(d, [*FORECAST_KEY, "batch_date"], FORECAST_ORDER).withColumn("_new", F.lit(True))
+    if stored is not None:
+        touched = relational.null_safe_join(stored.select(*FORECAST_COLUMNS), steps.select(*FORECAST_KEY).distinct(),
+                                            FORECAST_KEY, "left_semi")
+        steps = steps.unionByName(touched.select("*", F.lit(None).cast("date").alias("batch_date"), F.lit(False).alias("_new")))
+    earlier = (Window.partitionBy(*FORECAST_KEY).orderBy("_new", F.col("batch_date").asc_nulls_first())
+               .rowsBetween(Window.unboundedPreceding, -1))
+    age = F.struct(F.col("last_update_date").isNotNull(), F.col("last_update_date"))
+    old = F.max_by(F.struct("last_update_date", *CHANGE_VALUES), age).over(earlier)
+    c = steps.withColumn("_old", old).filter(
+        F.col("_new") & F.col("_old").isNotNull() & F.col("last_update_date").isNotNull()
+        & F.coalesce(F.col("last_update_date") > F.col("_old.last_update_date"), F.lit(True)))
+    return c.select(*FORECAST_KEY, "batch_date", F.col("_old.last_update_date").alias("old_update_date"),
+                    F.col("last_update_date").alias("new_update_date"),
+                    *[x for v in CHANGE_VALUES for x in (F.col(f"_old.{v}").alias(f"old_{v}"), F.col(v).alias(f"new_{v}"))])
+
+
+def forecast_latest_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Audit trail of the current-forecast table: every stored forecast that a
+    daily batch replaced, with its update times and values before and after."""
+    t = forecast_table(spark, work_path(spark, "forecast_changes"))
+    t.merge(Tables(spark, root).forecast_metrics, "forecast_metrics", record=forecast_changes)
+    return t.changes()
+
+
+FORECAST_LATEST_CHANGES_SQL = """
+WITH b AS (SELECT *, CAST(last_update_date AS DATE) AS batch_date FROM forecast_metrics
+           QUALIFY row_number() OVER (PARTITION BY facility_id, forecast_timestamp, batch_date
+                                      ORDER BY last_update_date DESC NULLS LAST, region DESC NULLS LAST,
+                                               forecast_value_a DESC NULLS LAST, forecast_value_b DESC NULLS LAST,
+                                               actual_value_a DESC NULLS LAST, actual_value_b DESC NULLS LAST) = 1)
+SELECT facility_id, forecast_timestamp, batch_date, lag(last_update_date) OVER w AS old_update_date,
+       last_update_date AS new_update_date, lag(forecast_value_a) OVER w AS old_forecast_value_a,
+       forecast_value_a AS new_forecast_value_a, lag(forecast_value_b) OVER w AS old_forecast_value_b,
+       forecast_value_b AS new_forecast_value_b
+FROM b WINDOW w AS (PARTITION BY facility_id, forecast_timestamp ORDER BY batch_date NULLS FIRST)
+QUALIFY row_number() OVER w > 1
+"""
+
+
 # ---- approval per event -----------------------------------------------------
 
 def approval_partials(status: DataFrame) -> DataFrame:

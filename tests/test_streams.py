@@ -113,7 +113,7 @@ def test_merges_in_batches_match_one_merge(spark, root, job):
     # a batch delivered again is skipped
     assert not merge(split, batches[0], "b0")
     assert same_rows(view(split.read()), view(whole.read()), list(keys))
-    kinds = sorted(e["kind"] for e in split._entries())
+    kinds = sorted(e["kind"] for e in split._log().collect())
     assert kinds == ["base", "delta", "delta", "delta"]
     # a fresh handle on the same folder reads the same table
     again = KeyedTable(spark, split.path, keys, split.combine)
