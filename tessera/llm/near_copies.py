@@ -2,9 +2,13 @@
 
 A sketch takes the smallest hashed five-word shingles of a text, each labelled
 with its occurrence, and keeps them in text order, so moved text changes it and
-small edits mostly don't. Texts whose sketches agree are candidates; a pair is
-accepted when enough shingles are shared and a banded alignment of the words
-confirms it. Linked texts form a class."""
+small edits mostly don't. Texts with a common sketch are candidates, and a banded
+alignment of their words decides. Linked texts form a class.
+
+Candidates stay linear in the texts. Each text of a bucket is compared with the
+bucket's first one, and with all others only where they are few. A large bucket
+that still holds several classes, such as that of a common passage, says little:
+its texts meet again in buckets of two sketches, then three, then four."""
 
 from __future__ import annotations
 
@@ -19,15 +23,15 @@ from tessera.session import work_path
 from tessera.sources.report import staged
 from tessera.sources.tables import read_table
 
-#: Words per shingle, and the share of common shingles and of unedited words
-#: from which two texts count as near copies.
-SHINGLE, SIMILARITY = 5, 0.8
-#: Sketches per text, shingles per sketch, and how many sketches in a row make
-#: a key: the longer keys split groups that merely share a passage.
-SKETCHES, PER_SKETCH, KEY_LENGTHS = 16, 2, (2, 4)
-#: Texts of a bucket that are compared with the others in the round after the
-#: first, and how many times as many in each further round.
-FIRST_HEADS, MORE_HEADS = 4, 8
+#: Words per shingle, and the share of words left alone from which two texts are
+#: near copies: at most 15 of 100 words may be inserted, deleted or replaced.
+SHINGLE, SIMILARITY = 5, 0.85
+#: Sketches per text, and shingles per sketch.
+SKETCHES, PER_SKETCH = 32, 2
+#: The most sketches that make one key, and the steps between them.
+LONGEST_KEY, STEPS = 4, (1, 2, 3, 5)
+#: In buckets of up to this many texts all are compared with each other.
+FEW = 6
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -71,27 +75,21 @@ def shingles(words: np.ndarray) -> np.ndarray:
     return out
 
 
-def sketch_keys(grams: np.ndarray) -> np.ndarray:
-    """The keys under which a text meets its near copies."""
-    take = min(PER_SKETCH, len(grams))
-    tuples = np.empty(SKETCHES, dtype=np.uint64)
-    for i in range(SKETCHES):
-        values = _mix(grams ^ np.uint64(i + 1) * _ODD)
-        least = np.sort(np.argpartition(values, take - 1)[:take])
-        tuples[i] = _mix(grams[least[0]] + _mix(grams[least[-1]] + np.uint64(i)))
-    keys = []
-    for length in KEY_LENGTHS:
-        key = np.full(SKETCHES, length, dtype=np.uint64)
-        for i in range(length):
-            key = _mix(key + np.roll(tuples, -i))
-        keys.append(key + np.arange(SKETCHES, dtype=np.uint64))
-    return np.concatenate(keys).view(np.int64)
-
-
-def shared_share(a: np.ndarray, b: np.ndarray) -> float:
-    """Common shingles as a share of all; repeated shingles count each time."""
-    common = len(np.intersect1d(a, b, assume_unique=True))
-    return common / (len(a) + len(b) - common)
+def sketches(grams: np.ndarray) -> np.ndarray:
+    """The sketches under which a text meets its near copies: of each of several
+    orders of the shingles the first two, as they follow each other in the text."""
+    factors, out = _mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * _ODD) | np.uint64(1), []
+    for some in np.array_split(factors, min(SKETCHES, len(grams) * SKETCHES // 4_000_000 + 1)):
+        values, each = _mix(grams * some[:, None]), np.arange(len(some))
+        places = np.empty((PER_SKETCH, len(some)), np.int64)
+        for i in range(PER_SKETCH):
+            places[i] = values.argmin(axis=1)
+            values[each, places[i]] = np.iinfo(np.uint64).max
+        found = np.zeros(len(some), np.uint64)
+        for place in np.sort(places, axis=0):
+            found = _mix(found + grams[place])
+        out.append(found)
+    return (np.concatenate(out) + np.arange(SKETCHES, dtype=np.uint64)).view(np.int64)
 
 
 def within_edits(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
@@ -142,9 +140,14 @@ def within_edits(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
 
 
 def near(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> bool:
-    """Whether the texts with these word hashes are near copies."""
-    return (shared_share(shingles(a), shingles(b)) >= similarity
-            and within_edits(a, b, int((1 - similarity) * max(len(a), len(b)))))
+    """Whether the texts with these word hashes are near copies. An edit changes
+    at most SHINGLE shingles, so texts that share too few need no alignment."""
+    limit = int((1 - similarity) * max(len(a), len(b)) + 1e-9)
+    if abs(len(a) - len(b)) > limit:
+        return False
+    grams = shingles(a), shingles(b)
+    common = len(np.intersect1d(*grams, assume_unique=True))
+    return common >= max(map(len, grams)) - SHINGLE * limit and within_edits(a, b, limit)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -168,6 +171,40 @@ def components(links: DataFrame) -> DataFrame:
         seen = state
 
 
+def bucketed(texts: DataFrame, length: int) -> DataFrame:
+    """The buckets of several `texts` (text_id, sketches) with `length` common
+    sketches: key, text_id, n (texts in the bucket), head (the first of them)."""
+    starts = [(i, step) for i in range(SKETCHES) for step in (STEPS if length > 1 else STEPS[:1])]
+    at = F.array(*[F.array(*[F.lit((i + step * j) % SKETCHES) for j in range(length)]) for i, step in starts])
+    key = F.transform(at, lambda places: F.xxhash64(F.transform(places, lambda i: F.get("sketches", i))))
+    keyed = texts.select("text_id", F.explode(key if length > 1 else F.col("sketches")).alias("key"))
+    buckets = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("text_id").alias("head")).filter("n > 1")
+    return staged(keyed.join(buckets, "key"), work_path(texts.sparkSession, "buckets"))
+
+
+def candidates(members: DataFrame) -> DataFrame:
+    """The pairs (a, b) to compare: of each bucket every text with the first, and
+    in small ones all texts with each other."""
+    firsts = members.filter("text_id > head").select(F.col("text_id").alias("a"), F.col("head").alias("b"))
+    few = members.filter((F.col("n") > 2) & (F.col("n") <= FEW) & (F.col("text_id") > F.col("head"))).select("key", "text_id")
+    others = few.withColumnRenamed("text_id", "a").join(few.withColumnRenamed("text_id", "b"), "key").filter("a > b")
+    return firsts.unionByName(others.select("a", "b")).distinct()
+
+
+def linked(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) that are near copies, by their `words` (text_id, words)."""
+    def accepted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = lambda data: np.frombuffer(data, "<u4").astype(np.uint64)
+        for batch in batches:
+            yield batch.loc[[near(hashes(x), hashes(y), similarity) for x, y in zip(batch.words, batch.other)], ["a", "b"]]
+
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
+    words = staged(words.join(involved, "text_id").dropDuplicates(["text_id"]), work_path(pairs.sparkSession, "words"))
+    both = (pairs.join(words.withColumnRenamed("text_id", "a"), "a")
+            .join(words.withColumnsRenamed({"text_id": "b", "words": "other"}), "b"))
+    return staged(both.select("a", "b", "words", "other").mapInPandas(accepted, "a long, b long"), work_path(pairs.sparkSession, "links"))
+
+
 def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The class of every row of `docs` (doc_id, text): doc_id, text_id, root
     (smallest text_id that is linked, which tells classes apart even where ids
@@ -185,51 +222,29 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 some = batch[at:at + 500]
-                keys = [sketch_keys(shingles(w)) if len(w) else [] for w in word_hashes(list(some.text))]
-                yield pd.DataFrame({"doc_id": some.doc_id.astype("Int64"), "text_id": some.text_id, "keys": keys})
-
-    ids = staged(docs.mapInPandas(sketched, "doc_id long, text_id long, keys array<long>"), work_path(spark, "sketches"))
-    keyed = ids.dropDuplicates(["text_id"]).select("text_id", F.explode("keys").alias("key"))
-    buckets = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("text_id").alias("head")).filter("n > 1")
-    members = staged(keyed.join(buckets, "key"), work_path(spark, "buckets"))
-    texts = docs.join(members.select("text_id").distinct(), "text_id").select("text_id", "text").dropDuplicates(["text_id"])
-    texts = staged(texts, work_path(spark, "candidate-texts"))
-
-    def accepted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                some = batch[at:at + 500]
-                same = [near(a, b, similarity) for a, b in zip(word_hashes(list(some.text)), word_hashes(list(some.other)))]
-                yield some.loc[same, ["a", "b"]]
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        pairs = staged(pairs.distinct(), work_path(spark, "pairs"))
-        links = (pairs.join(texts.withColumnsRenamed({"text_id": "a"}), "a")
-                 .join(texts.withColumnsRenamed({"text_id": "b", "text": "other"}), "b")
-                 .select("a", "b", "text", "other").mapInPandas(accepted, "a long, b long"))
-        return staged(links, work_path(spark, "links"))
-
-    # The first text of each bucket links most of it. Then more and more heads are
-    # compared with the later texts of other classes, until every two texts of a
-    # bucket are in one class or were compared.
-    members = members.withColumn("place", (F.col("text_id") / F.lit(2.0 ** 64) + 0.5) * F.col("n"))
-    later = members.filter("text_id != head")
-    roots = components(linked(later.select(F.col("text_id").alias("a"), F.col("head").alias("b"))))
-    start, end = 0, FIRST_HEADS
-    while True:
-        rooted = (later.filter(F.col("place") >= start).select("key", "text_id", "n", "place")
-                  .join(roots.withColumnRenamed("node", "text_id"), "text_id", "left")
-                  .withColumn("root", F.coalesce("root", "text_id")))
-        mixed = rooted.groupBy("key").agg(F.min("root").alias("_least"), F.max("root").alias("_most")).filter("_least < _most")
-        later = staged(rooted.join(mixed.select("key"), "key"), work_path(spark, "mixed-buckets"))
-        if later.isEmpty():
+                words = word_hashes(list(some.text))
+                yield pd.DataFrame({"doc_id": some.doc_id.astype("Int64"), "text_id": some.text_id,
+                                    "sketches": [sketches(shingles(w)) if len(w) else [] for w in words],
+                                    "words": [(w >> np.uint64(32)).astype("<u4").tobytes() for w in words]})
+
+    ids = staged(docs.mapInPandas(sketched, "doc_id long, text_id long, sketches array<long>, words binary"), work_path(spark, "sketches"))
+    texts = ids.select("text_id", "sketches").dropDuplicates(["text_id"]).filter(F.size("sketches") > 0)
+    found, roots, compared = None, None, None
+    for length in range(1, LONGEST_KEY + 1):
+        members = bucketed(texts, length)
+        pairs = candidates(members) if compared is None else candidates(members).join(compared, ["a", "b"], "left_anti")
+        pairs = staged(pairs, work_path(spark, "pairs"))
+        links = linked(pairs, ids.select("text_id", "words"), similarity)
+        found = links if found is None else found.unionByName(links)
+        compared = pairs if compared is None else compared.unionByName(pairs)
+        roots = components(found)
+        rooted = members.filter(F.col("n") > FEW).join(roots.withColumnRenamed("node", "text_id"), "text_id", "left")
+        root = F.coalesce("root", "text_id")
+        mixed = rooted.groupBy("key").agg(F.min(root).alias("_least"), F.max(root).alias("_most")).filter("_least < _most")
+        again = staged(members.join(mixed.select("key"), "key").select("text_id").distinct(), work_path(spark, "mixed"))
+        if again.isEmpty():
             break
-        heads = later.filter(F.col("place") < end).select("key", F.col("text_id").alias("b"), F.col("root").alias("_root"))
-        links = linked(later.join(heads, "key").filter("text_id > b and root != _root").select(F.col("text_id").alias("a"), "b"))
-        if not links.isEmpty():
-            roots = components(links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
-        later = later.drop("root")
-        start, end = end, end * MORE_HEADS
+        texts = texts.join(again, "text_id")
     rooted = (ids.select("doc_id", "text_id").join(roots.withColumnRenamed("node", "text_id"), "text_id", "left")
               .withColumn("root", F.coalesce("root", "text_id")))
     groups = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
@@ -243,10 +258,10 @@ def document_classes(spark: SparkSession, root: str) -> DataFrame:
 
 def one_per_class(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The rows of `docs` without near copies: of each class the row with the
-    smallest doc_id stays, once. Columns stay as they are."""
+    smallest doc_id stays, once. Columns stay as they are, whatever their names."""
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")).alias("first")
-    kept = classes(docs, similarity).groupBy("root").agg(first).select(
-        F.col("first.doc_id").alias("_doc_id"), F.col("first.text_id").alias("_text_id"))
-    return (docs.withColumn("_text", F.xxhash64(F.coalesce("text", F.lit(""))))
-            .join(kept, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_text") == F.col("_text_id")))
-            .dropDuplicates(["_doc_id", "_text_id"]).select(*docs.columns))
+    kept = classes(docs, similarity).groupBy("root").agg(first).select("first.doc_id", "first.text_id")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"),
+                       F.xxhash64(F.coalesce("text", F.lit(""))).alias("text"))
+    return (rows.join(kept, F.col("id").eqNullSafe(kept["doc_id"]) & (F.col("text") == kept["text_id"]))
+            .dropDuplicates(["id", "text"]).select("row.*"))

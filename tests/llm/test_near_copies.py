@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from tessera.llm.near_copies import classes, near, one_per_class, shingles, sketch_keys, within_edits, word_hashes
+from tessera.llm.near_copies import bucketed, candidates, classes, near, one_per_class, shingles, sketches, within_edits, word_hashes
 
 
 def distance(a, b):
@@ -76,7 +76,7 @@ def test_classes_follow_every_link_of_a_bucket(spark):
             words[rng.randrange(len(words))] = f"new{rng.randrange(10 ** 6)}"
         rows.append(" ".join(words))
     hashes = word_hashes(rows)
-    keys = [set(sketch_keys(shingles(h)).tolist()) for h in hashes]
+    keys = [set(sketches(shingles(h)).tolist()) for h in hashes]
     want = list(range(len(rows)))
     for i in range(len(rows)):
         for j in range(i):
@@ -85,3 +85,41 @@ def test_classes_follow_every_link_of_a_bucket(spark):
                 want = [low if w == high else w for w in want]
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     assert [r.class_id for r in classes(docs).orderBy("doc_id").collect()] == want
+
+
+def edited(rng, words, share):
+    """`words` with so many of 100 words replaced, left out or doubled."""
+    words = list(words)
+    for i in sorted(rng.sample(range(len(words)), int(share * len(words))), reverse=True):
+        words[i:i + 1] = rng.choice([[f"new{rng.randrange(10 ** 6)}"], [], [words[i], "more"]])
+    return words
+
+
+def test_copies_with_edits_up_to_the_limit_are_found(spark):
+    rng, rows = random.Random(9), []
+    for i in range(200):
+        words = [f"w{rng.randrange(5000)}" for _ in range(rng.randrange(60, 400))]
+        rows += [" ".join(words), " ".join(edited(rng, words, 0.14 * (i % 20 + 1) / 20))]
+    got = [r.class_id for r in classes(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).orderBy("doc_id").collect()]
+    assert sum(got[i] == got[i + 1] == i for i in range(0, 400, 2)) >= 190
+
+
+def test_texts_around_a_common_passage(spark):
+    # half of each text is one passage; among them are pairs of near copies
+    rng = random.Random(10)
+    passage, rows = [f"p{i}" for i in range(100)], []
+    for _ in range(300):
+        words = [f"w{rng.randrange(5000)}" for _ in range(100)]
+        whole = words[:50] + passage + words[50:]
+        rows += [" ".join(whole), " ".join(edited(rng, whole, 0.05))]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = [r.class_id for r in classes(docs).orderBy("doc_id").collect()]
+    assert sum(got[i] == got[i + 1] == i for i in range(0, 600, 2)) >= 285 and all(g in (i, i - 1) for i, g in enumerate(got))
+    texts = [(i, sketches(shingles(h)).tolist()) for i, h in enumerate(word_hashes(rows))]
+    members = bucketed(spark.createDataFrame(texts, "text_id long, sketches array<long>"), 1)
+    assert candidates(members).count() < 10 * len(rows)
+
+
+def test_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "a b c", 7, 8, None), (2, "a b c", 9, 9, "x")], "doc_id long, text string, _doc_id int, _text_id int, row string")
+    assert [tuple(r) for r in one_per_class(docs).collect()] == [(1, "a b c", 7, 8, None)]
