@@ -25,7 +25,8 @@ from tessera.sources.tables import read_table
 #: Length in bytes of the strings that count as repeated.
 PASSAGE = 50
 #: Bytes per sampled fingerprint; every PASSAGE bytes hold at least one whole one.
-ANCHOR = 18
+#: Longer ones are more samples, but fewer of them recur by chance.
+ANCHOR = 30
 #: Average bytes of text in a shard, and in the share of all text that one range
 #: of fingerprints stands for.
 SHARD_BYTES, RANGE_BYTES = 4_000_000, 32_000_000
@@ -137,31 +138,39 @@ class _Shard:
         inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         return np.concatenate(pieces), np.repeat(at, count) + inner, np.repeat(number, count), np.repeat(start, count) + inner
 
-    def runs(self) -> pd.DataFrame:
-        """The groups of equal strings, by the suffix array: for each range their
-        ascending hashes, and the places of their first texts."""
-        symbols, where, owner, _ = self._strings()
+    def _groups(self) -> tuple[np.ndarray, ...]:
+        """All strings, as the suffix array groups those with a common prefix of
+        PASSAGE bytes: for each string its group, text and start, and for each group,
+        in ascending order of their hashes, its hash and its first text."""
+        symbols, where, owner, begin = self._strings()
+        if not len(where):
+            return where, owner, begin, np.empty(0, np.uint64), where
         order, group = suffix_array(symbols), np.empty(len(symbols), dtype=np.int64)
         group[order] = np.cumsum(common_prefixes(symbols, order) < PASSAGE)
         one = np.full(len(symbols) + 1, len(where))
-        np.minimum.at(one, group[where], np.arange(len(where)))
-        one = np.sort(one[one < len(where)])  # the first string of each group
-        hashes, which = np.unique(_hashes(symbols, PASSAGE)[where[one]] if len(one) else np.empty(0, np.uint64), return_index=True)
-        first = owner[one[which]]
-        rows = [(p, _packed(np.diff(hashes[s], prepend=np.uint64(0))), _packed(first[s]), self.places.astype("<i8").tobytes())
+        np.minimum.at(one, group[where], np.arange(len(where)))  # the first string of each group
+        used = np.flatnonzero(one < len(where))
+        hashes = _hashes(symbols, PASSAGE)[where[one[used]]]
+        by_hash = np.argsort(hashes, kind="stable")
+        number = np.empty(len(one), dtype=np.int64)
+        number[used[by_hash]] = np.arange(len(used))
+        return number[group[where]], owner, begin, hashes[by_hash], owner[one[used[by_hash]]]
+
+    def runs(self) -> pd.DataFrame:
+        """For each range the ascending hashes of the groups and the places of their first texts."""
+        _, _, _, hashes, first = self._groups()
+        rows = [(p, _packed(np.diff(hashes[s], prepend=np.uint64(0))), _packed(self.places[first[s]]))
                 for p, s in enumerate(_cut(hashes, self.parts))]
-        return pd.DataFrame(rows, columns=["part", "hashes", "first", "places"])
+        return pd.DataFrame(rows, columns=["part", "hashes", "places"])
 
     def cleaned(self) -> pd.DataFrame:
-        """What is left of each text. The groups are those of `runs`, found again by
-        their hashes."""
-        symbols, where, owner, begin = self._strings()
-        values = _hashes(symbols, PASSAGE)[where] if len(where) else np.empty(0, np.uint64)
-        hashes, one, group = np.unique(values, return_index=True, return_inverse=True)
+        """What is left of each text, when the ranges have told which groups start
+        in an earlier text elsewhere."""
+        group, owner, begin, hashes, first = self._groups()
         earlier = np.zeros(len(hashes), dtype=bool)
         for s, bits in zip(_cut(hashes, self.parts), self.sent.get("earlier", [])):
             earlier[s] = np.unpackbits(np.frombuffer(bits, np.uint8), count=s.stop - s.start)
-        gone = earlier[group] | (self.places[owner[one]][group] < self.places[owner])
+        gone = earlier[group] | (self.places[first][group] < self.places[owner])
         owner, begin = owner[gone], begin[gone]
         cuts, out = np.searchsorted(owner, np.arange(len(self.data) + 1)), []
         for i, data in enumerate(self.data):
@@ -188,13 +197,13 @@ def _earlier(runs: pd.DataFrame) -> pd.DataFrame:
     """Merge the sorted groups of all shards; for each shard a bit per group that
     tells whether the string starts in an earlier text elsewhere."""
     own = [np.cumsum(_unpacked(x), dtype=np.uint64) for x in runs.hashes]
-    places = [np.frombuffer(p, "<i8")[_unpacked(f).astype(np.int64)] for p, f in zip(runs.places, runs["first"])]
+    places = [_unpacked(x).astype(np.int64) for x in runs.places]
     merged = np.sort(np.concatenate(own))
     merged = merged[np.append(True, merged[1:] != merged[:-1])[:len(merged)]]
     least = np.full(len(merged), np.iinfo(np.int64).max)
     at = [np.searchsorted(merged, x) for x in own]
     for a, p in zip(at, places):
-        least[a] = np.minimum(least[a], p)
+        np.minimum.at(least, a, p)
     return runs[["shard", "part"]].assign(
         kind="earlier", payload=[np.packbits(least[a] < p).tobytes() for a, p in zip(at, places)])
 
@@ -229,7 +238,7 @@ def without_repeats(docs: DataFrame, kept: Callable[[Column], Column] = lambda c
 
     samples = each([taken], "samples", "shard int, part int, payload binary")
     repeated = samples.groupBy("part").applyInPandas(_repeated, _MESSAGE)
-    runs = each([taken, repeated], "runs", "shard int, part int, hashes binary, first binary, places binary")
+    runs = each([taken, repeated], "runs", "shard int, part int, hashes binary, places binary")
     earlier = runs.groupBy("part").applyInPandas(_earlier, _MESSAGE)
     cleaned = each([taken, repeated, earlier], "cleaned", "shard int, text_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     # texts are turned into what is asked for before they are exchanged
@@ -258,13 +267,14 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
 
     # whole texts aren't exchanged again; of a later copy nothing is left
     changed = without_repeats(docs, lambda kept: F.when(F.col("n_removed") > 0, kept)).filter("n_removed > 0")
-    left = (changed.select(F.col("doc_id").alias("_doc_id"), F.col("text_id").alias("_text_id"),
-                           readable(F.coalesce("kept", F.lit(b""))).alias("_left"))
-            .dropDuplicates(["_doc_id", "_text_id"]))
-    joined = docs.withColumn("_text", F.xxhash64(F.coalesce("text", F.lit("")))).join(
-        left, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_text") == F.col("_text_id")), "left")
-    joined = joined.filter(F.col("_left").isNull() | F.col("_left").rlike(r"\S"))
-    changed = {"text": F.coalesce("_left", "text")}
+    left = (changed.select(F.col("doc_id").alias("of"), "text_id", readable(F.coalesce("kept", F.lit(b""))).alias("left"))
+            .dropDuplicates(["of", "text_id"]))
+    # the row travels as one column, so none of its names can clash
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"),
+                       F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"))
+    joined = rows.join(left, F.col("id").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("text_id")), "left")
+    joined = joined.filter(F.col("left").isNull() | F.col("left").rlike(r"\S"))
+    changed = {"text": F.coalesce("left", "row.text")}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("_left").isNull(), F.col("n_chars")).otherwise(F.length("_left")).cast(docs.schema["n_chars"].dataType)
-    return joined.select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
+        changed["n_chars"] = F.when(F.col("left").isNull(), F.col("row.n_chars")).otherwise(F.length("left")).cast(docs.schema["n_chars"].dataType)
+    return joined.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

@@ -81,3 +81,10 @@ def test_rows_keep_their_columns(spark):
     got = without_repeated_passages(docs)
     assert got.schema == docs.schema
     assert sorted(got.collect()) == [rows[0], (2, "Before. After.", 14, "b"), rows[3], rows[4]]
+
+
+def test_columns_of_any_name(spark):
+    passage = "the same words stand in both of these texts, more than fifty bytes of them"
+    docs = spark.createDataFrame([(1, passage, 1, "x"), (2, passage + " and more", 2, None)], "doc_id long, text string, left int, row string")
+    got = sorted(tuple(r) for r in without_repeated_passages(docs).collect())
+    assert got == [(1, passage, 1, "x"), (2, " and more", 2, None)]
