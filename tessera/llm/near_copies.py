@@ -5,10 +5,10 @@ with its occurrence, and keeps them in text order, so moved text changes it and
 small edits mostly don't. Texts with a common sketch are candidates, and a banded
 alignment of their words decides. Linked texts form a class.
 
-Candidates stay linear in the texts. Each text of a bucket is compared with the
-bucket's first one, and with all others only where they are few. A large bucket
-that still holds several classes, such as that of a common passage, says little:
-its texts meet again in buckets of two sketches, then three, then four."""
+Candidates stay linear in the texts: each text of a bucket is compared with one
+head only. Texts of buckets that still hold several classes meet again, first under
+another head, then in buckets of two and of three common sketches, which a mere
+common passage seldom fills."""
 
 from __future__ import annotations
 
@@ -28,10 +28,8 @@ from tessera.sources.tables import read_table
 SHINGLE, SIMILARITY = 5, 0.85
 #: Sketches per text, and shingles per sketch.
 SKETCHES, PER_SKETCH = 32, 2
-#: The most sketches that make one key, and the steps between them.
-LONGEST_KEY, STEPS = 4, (1, 2, 3, 5)
-#: In buckets of up to this many texts all are compared with each other.
-FEW = 6
+#: Sketches that make one key in each round, and the steps between them.
+KEY_LENGTHS, STEPS = (1, 1, 2, 3), (1, 2, 3, 5)
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -92,51 +90,36 @@ def sketches(grams: np.ndarray) -> np.ndarray:
     return (np.concatenate(out) + np.arange(SKETCHES, dtype=np.uint64)).view(np.int64)
 
 
-def within_edits(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
+def within_edits(a: list[int], b: list[int], limit: int) -> bool:
     """Whether at most `limit` inserted, deleted or replaced words turn `a` into `b`.
 
-    Only diagonals within `limit` of the main one are followed: after each edit,
-    every diagonal holds the furthest word reached, found by comparing prefix
-    hashes. It ends early where replacing what still differs is enough."""
+    The alignment table is filled column by column. Integers hold one column as
+    bits, by which the next cell is larger or smaller, so one operation treats them
+    all. Only the band within `limit` of the diagonal is kept: it moves on after
+    each block of columns, and what it leaves counts as if never equal again."""
     n, m = len(a), len(b)
     if abs(n - m) > limit:
         return False
-    powers = np.cumprod(np.append(np.uint64(1), np.full(max(n, m), _ODD)))
-    sums = [np.append(np.uint64(0), np.cumsum(x * powers[:len(x)])) for x in (a, b)]
-
-    def run(i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        low, high = np.zeros_like(i), np.minimum(n - i, m - j)
-        while (low < high).any():
-            half = (low + high + 1) // 2
-            left, right = sums[0][i + half] - sums[0][i], sums[1][j + half] - sums[1][j]
-            same = left * powers[np.maximum(j - i, 0)] == right * powers[np.maximum(i - j, 0)]
-            low, high = np.where(same, half, low), np.where(same, high, half - 1)
-        return low
-
-    diagonals, reached = np.array([0]), np.array([0])
-    for edits in range(limit + 1):
-        if edits:
-            wide = np.concatenate([[-1, -1], reached, [-1, -1]])
-            diagonals = np.arange(-edits, edits + 1)
-            # insert (same word of a), replace or delete (next word of a)
-            reached = np.maximum(np.maximum(wide[:-2], np.where(wide[1:-1] >= 0, wide[1:-1] + 1, -1)),
-                                 np.where(wide[2:] >= 0, wide[2:] + 1, -1))
-            reached = np.minimum(reached, np.minimum(n, m - diagonals))
-        open_ = (reached >= 0) & (reached + diagonals >= 0)
-        reached = np.where(open_, reached, -1)
-        i = reached[open_]
-        j = i + diagonals[open_]
-        i = i + run(i, j)
-        reached[open_] = i
-        j = i + diagonals[open_]
-        if ((i == n) & (j == m)).any():
-            return True
-        best = np.argmax(i + j)
-        p, q = i[best], j[best]
-        rest = min(n - p, m - q)
-        if edits + np.count_nonzero(a[p:p + rest] != b[q:q + rest]) + max(n - p, m - q) - rest <= limit:
-            return True
-    return False
+    block, low, high, edge, up, down = 2 * limit + 64, 0, 0, 0, 0, 0
+    for start in range(0, max(m, 1), block):
+        left = max(0, start - limit) - low
+        gone = (1 << left) - 1
+        edge += (up & gone).bit_count() - (down & gone).bit_count()
+        up, down, low = up >> left, down >> left, low + left
+        top = min(n, start + block + limit)
+        up |= (1 << top - low) - (1 << high - low) if top > high else 0
+        high, where = max(high, top), {}
+        for i, word in enumerate(a[low:high]):
+            where[word] = where.get(word, 0) | 1 << i
+        inside = (1 << high - low) - 1
+        for word in b[start:start + block]:
+            same = where.get(word, 0)
+            across = ((same & up) + up ^ up) | same
+            more, less = down | ~(across | up) & inside, up & across
+            more, less, same = more << 1 | 1, less << 1, same | down
+            up, down = (less | ~(same | more)) & inside, more & same & inside
+        edge += len(b[start:start + block])
+    return edge + up.bit_count() - down.bit_count() <= limit
 
 
 def near(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> bool:
@@ -147,7 +130,7 @@ def near(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> bool:
         return False
     grams = shingles(a), shingles(b)
     common = len(np.intersect1d(*grams, assume_unique=True))
-    return common >= max(map(len, grams)) - SHINGLE * limit and within_edits(a, b, limit)
+    return common >= max(map(len, grams)) - SHINGLE * limit and within_edits(a.tolist(), b.tolist(), limit)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -171,24 +154,15 @@ def components(links: DataFrame) -> DataFrame:
         seen = state
 
 
-def bucketed(texts: DataFrame, length: int) -> DataFrame:
+def bucketed(texts: DataFrame, length: int, order: int = 0) -> DataFrame:
     """The buckets of several `texts` (text_id, sketches) with `length` common
-    sketches: key, text_id, n (texts in the bucket), head (the first of them)."""
+    sketches: key, text_id, head (the text that comes first in this `order`)."""
     starts = [(i, step) for i in range(SKETCHES) for step in (STEPS if length > 1 else STEPS[:1])]
     at = F.array(*[F.array(*[F.lit((i + step * j) % SKETCHES) for j in range(length)]) for i, step in starts])
     key = F.transform(at, lambda places: F.xxhash64(F.transform(places, lambda i: F.get("sketches", i))))
     keyed = texts.select("text_id", F.explode(key if length > 1 else F.col("sketches")).alias("key"))
-    buckets = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("text_id").alias("head")).filter("n > 1")
-    return staged(keyed.join(buckets, "key"), work_path(texts.sparkSession, "buckets"))
-
-
-def candidates(members: DataFrame) -> DataFrame:
-    """The pairs (a, b) to compare: of each bucket every text with the first, and
-    in small ones all texts with each other."""
-    firsts = members.filter("text_id > head").select(F.col("text_id").alias("a"), F.col("head").alias("b"))
-    few = members.filter((F.col("n") > 2) & (F.col("n") <= FEW) & (F.col("text_id") > F.col("head"))).select("key", "text_id")
-    others = few.withColumnRenamed("text_id", "a").join(few.withColumnRenamed("text_id", "b"), "key").filter("a > b")
-    return firsts.unionByName(others.select("a", "b")).distinct()
+    buckets = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min_by("text_id", F.xxhash64(F.lit(order), "text_id")).alias("head"))
+    return staged(keyed.join(buckets.filter("n > 1").drop("n"), "key"), work_path(texts.sparkSession, "buckets"))
 
 
 def linked(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
@@ -229,26 +203,30 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
     ids = staged(docs.mapInPandas(sketched, "doc_id long, text_id long, sketches array<long>, words binary"), work_path(spark, "sketches"))
     texts = ids.select("text_id", "sketches").dropDuplicates(["text_id"]).filter(F.size("sketches") > 0)
-    found, roots, compared = None, None, None
-    for length in range(1, LONGEST_KEY + 1):
-        members = bucketed(texts, length)
-        pairs = candidates(members) if compared is None else candidates(members).join(compared, ["a", "b"], "left_anti")
-        pairs = staged(pairs, work_path(spark, "pairs"))
-        links = linked(pairs, ids.select("text_id", "words"), similarity)
-        found = links if found is None else found.unionByName(links)
-        compared = pairs if compared is None else compared.unionByName(pairs)
-        roots = components(found)
-        rooted = members.filter(F.col("n") > FEW).join(roots.withColumnRenamed("node", "text_id"), "text_id", "left")
-        root = F.coalesce("root", "text_id")
-        mixed = rooted.groupBy("key").agg(F.min(root).alias("_least"), F.max(root).alias("_most")).filter("_least < _most")
-        again = staged(members.join(mixed.select("key"), "key").select("text_id").distinct(), work_path(spark, "mixed"))
-        if again.isEmpty():
+    roots = spark.createDataFrame([], "node long, root long")
+    compared = links = spark.createDataFrame([], "a long, b long")
+    for order, length in enumerate(KEY_LENGTHS):
+        members = bucketed(texts, length, order)
+        pairs = rooted(rooted(members, roots, "text_id", "_of"), roots, "head", "_head").filter("_of != _head").select(
+            F.greatest("text_id", "head").alias("a"), F.least("text_id", "head").alias("b")).distinct()
+        pairs = staged(pairs.join(compared, ["a", "b"], "left_anti"), work_path(spark, "pairs"))
+        compared = compared.unionByName(pairs)
+        links = links.unionByName(linked(pairs, ids.select("text_id", "words"), similarity))
+        roots = components(links)
+        mixed = rooted(members, roots, "text_id", "_of").groupBy("key").agg(F.min("_of").alias("_least"), F.max("_of").alias("_most"))
+        again = members.join(mixed.filter("_least < _most").select("key"), "key").select("text_id").distinct()
+        texts = staged(texts.join(again, "text_id"), work_path(spark, "mixed"))
+        if texts.isEmpty():
             break
-        texts = texts.join(again, "text_id")
-    rooted = (ids.select("doc_id", "text_id").join(roots.withColumnRenamed("node", "text_id"), "text_id", "left")
-              .withColumn("root", F.coalesce("root", "text_id")))
-    groups = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
-    return rooted.join(groups, "root").select("doc_id", "text_id", "root", "class_id", "class_size")
+    rows = rooted(ids.select("doc_id", "text_id"), roots, "text_id", "root")
+    groups = rows.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
+    return rows.join(groups, "root").select("doc_id", "text_id", "root", "class_id", "class_size")
+
+
+def rooted(df: DataFrame, roots: DataFrame, text: str, name: str) -> DataFrame:
+    """`df` with the root of its column `text` as `name`; a text without links is its own."""
+    found = roots.select(F.col("node").alias(text), F.col("root").alias(name))
+    return df.join(found, text, "left").withColumn(name, F.coalesce(name, text))
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

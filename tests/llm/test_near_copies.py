@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from tessera.llm.near_copies import bucketed, candidates, classes, near, one_per_class, shingles, sketches, within_edits, word_hashes
+from tessera.llm.near_copies import bucketed, classes, near, one_per_class, shingles, sketches, within_edits, word_hashes
 
 
 def distance(a, b):
@@ -23,7 +23,19 @@ def test_alignment_equals_dynamic_programming():
         b = [rng.randrange(4) for _ in range(rng.randrange(14))] if rng.random() < 0.5 else a[2:] + a[:1]
         d = distance(a, b)
         for limit in range(8):
-            assert within_edits(np.array(a, np.uint64), np.array(b, np.uint64), limit) == (d <= limit)
+            assert within_edits(a, b, limit) == (d <= limit)
+
+
+def test_alignment_of_long_texts():
+    rng = random.Random(7)
+    for n in (150, 1000):  # longer than one block of the band
+        a = [rng.randrange(50) for _ in range(n)]
+        b = list(a)
+        for _ in range(12):
+            i = rng.randrange(len(b))
+            b[i:i + 1] = rng.choice([[], [99], [b[i], 98]])
+        d = distance(a, b)
+        assert [within_edits(a, b, limit) for limit in (d - 1, d, d + 3)] == [False, True, True]
 
 
 def corpus():
@@ -117,7 +129,7 @@ def test_texts_around_a_common_passage(spark):
     assert sum(got[i] == got[i + 1] == i for i in range(0, 600, 2)) >= 285 and all(g in (i, i - 1) for i, g in enumerate(got))
     texts = [(i, sketches(shingles(h)).tolist()) for i, h in enumerate(word_hashes(rows))]
     members = bucketed(spark.createDataFrame(texts, "text_id long, sketches array<long>"), 1)
-    assert candidates(members).count() < 10 * len(rows)
+    assert members.select("text_id", "head").distinct().count() < 12 * len(rows)
 
 
 def test_columns_of_any_name(spark):
