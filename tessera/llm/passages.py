@@ -48,27 +48,20 @@ def _hashes(data: np.ndarray, size: int) -> np.ndarray:
 
 
 def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the sampled fingerprints: the least in each window of
-    PASSAGE bytes, so equal windows have the same one at the same place."""
+    """The sampled fingerprint of each string of PASSAGE bytes is the least in it, so
+    equal strings have the same one. Neighbours mostly share theirs: returned are
+    the starts at which it changes and the fingerprints from there on."""
     values = _hashes(data, ANCHOR)
     width = PASSAGE - ANCHOR + 1
-    n = len(values) - width + 1
-    if n <= 0:
+    if len(values) < width:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
     least, span = values, 1
     while span < width:  # minimum over windows of doubling width
         step = min(span, width - span)
         least = np.minimum(least[:len(least) - step], least[step:])
         span += step
-    # a value is sampled when some window around it has no smaller one
-    edge = np.full(width - 1, np.uint64(0))
-    around, span = np.concatenate([edge, least, edge]), 1
-    while span < width:
-        step = min(span, width - span)
-        around = np.maximum(around[:len(around) - step], around[step:])
-        span += step
-    places = np.flatnonzero(values == around)
-    return places, values[places]
+    starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+    return starts, least[starts]
 
 
 def _ranges(values: np.ndarray, parts: int) -> np.ndarray:
@@ -111,20 +104,18 @@ class _Shard:
         return pd.DataFrame({"part": range(self.parts), "payload": [found[s].astype("<u4").tobytes() for s in _cut(found, self.parts)]})
 
     def _regions(self):
-        """(text number, start, end) of the parts whose samples occur in other texts."""
+        """(text number, start, end) of the parts whose strings have a sample that other texts have too."""
         known = np.concatenate([np.empty(0, np.int64), *(np.frombuffer(x, "<u4").astype(np.int64) | p << 32
                                                         for p, x in enumerate(self.sent.get("repeated", [])))])
         for number, data in enumerate(self.data):
-            places, values = anchors(data)
+            starts, values = anchors(data)
             low = (values & np.uint64(0xFFFFFFFF)).astype(np.int64)
             whole = low | _ranges(values, self.parts) << 32
-            at = np.searchsorted(known, whole)
-            places = places[(at < len(known)) & (known[np.minimum(at, len(known) - 1)] == whole)] if len(known) else places[:0]
-            edges = np.zeros(len(data) + 2, dtype=np.int64)
-            np.add.at(edges, np.maximum(places - (PASSAGE - ANCHOR), 0) + 1, 1)
-            np.add.at(edges, np.minimum(places + PASSAGE, len(data)) + 1, -1)
-            for start, end in np.flatnonzero(np.diff(np.cumsum(edges) > 0)).reshape(-1, 2):
-                yield number, start, end
+            at = np.minimum(np.searchsorted(known, whole), max(0, len(known) - 1))
+            shared = known[at] == whole if len(known) else np.zeros(len(whole), bool)
+            edges = np.append(starts, max(0, len(data) - PASSAGE + 1))
+            for i, j in np.flatnonzero(np.diff(np.concatenate([[False], shared, [False]]))).reshape(-1, 2):
+                yield number, edges[i], edges[j] + PASSAGE - 1
 
     def _strings(self):
         """All strings of PASSAGE bytes in the regions, in order of their texts: the
@@ -138,39 +129,30 @@ class _Shard:
         inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         return np.concatenate(pieces), np.repeat(at, count) + inner, np.repeat(number, count), np.repeat(start, count) + inner
 
-    def _groups(self) -> tuple[np.ndarray, ...]:
-        """All strings, as the suffix array groups those with a common prefix of
-        PASSAGE bytes: for each string its group, text and start, and for each group,
-        in ascending order of their hashes, its hash and its first text."""
-        symbols, where, owner, begin = self._strings()
-        if not len(where):
-            return where, owner, begin, np.empty(0, np.uint64), where
-        order, group = suffix_array(symbols), np.empty(len(symbols), dtype=np.int64)
-        group[order] = np.cumsum(common_prefixes(symbols, order) < PASSAGE)
-        one = np.full(len(symbols) + 1, len(where))
-        np.minimum.at(one, group[where], np.arange(len(where)))  # the first string of each group
-        used = np.flatnonzero(one < len(where))
-        hashes = _hashes(symbols, PASSAGE)[where[one[used]]]
-        by_hash = np.argsort(hashes, kind="stable")
-        number = np.empty(len(one), dtype=np.int64)
-        number[used[by_hash]] = np.arange(len(used))
-        return number[group[where]], owner, begin, hashes[by_hash], owner[one[used[by_hash]]]
-
     def runs(self) -> pd.DataFrame:
-        """For each range the ascending hashes of the groups and the places of their first texts."""
-        _, _, _, hashes, first = self._groups()
-        rows = [(p, _packed(np.diff(hashes[s], prepend=np.uint64(0))), _packed(self.places[first[s]]))
+        """For each range the ascending hashes of the strings and the places of their first texts."""
+        symbols, where, owner, _ = self._strings()
+        hashes, first = np.unique(_hashes(symbols, PASSAGE)[where] if len(where) else np.empty(0, np.uint64), return_index=True)
+        rows = [(p, _packed(np.diff(hashes[s], prepend=np.uint64(0))), _packed(self.places[owner[first[s]]]))
                 for p, s in enumerate(_cut(hashes, self.parts))]
         return pd.DataFrame(rows, columns=["part", "hashes", "places"])
 
     def cleaned(self) -> pd.DataFrame:
-        """What is left of each text, when the ranges have told which groups start
-        in an earlier text elsewhere."""
-        group, owner, begin, hashes, first = self._groups()
+        """What is left of each text, when the ranges have told which strings start
+        in an earlier text elsewhere. The suffix array groups the strings: those with
+        a common prefix of PASSAGE bytes are equal, and all but the first go."""
+        symbols, where, owner, begin = self._strings()
+        order, group = suffix_array(symbols), np.empty(len(symbols), dtype=np.int64)
+        group[order] = np.cumsum(common_prefixes(symbols, order) < PASSAGE)
+        group, first = group[where], np.full(len(symbols) + 1, len(where))
+        np.minimum.at(first, group, np.arange(len(where)))
+        values = _hashes(symbols, PASSAGE)[where] if len(where) else np.empty(0, np.uint64)
+        hashes = np.unique(values)
         earlier = np.zeros(len(hashes), dtype=bool)
         for s, bits in zip(_cut(hashes, self.parts), self.sent.get("earlier", [])):
             earlier[s] = np.unpackbits(np.frombuffer(bits, np.uint8), count=s.stop - s.start)
-        gone = earlier[group] | (self.places[first][group] < self.places[owner])
+        one = first[group]
+        gone = earlier[np.searchsorted(hashes, values[one])] | (self.places[owner[one]] < self.places[owner])
         owner, begin = owner[gone], begin[gone]
         cuts, out = np.searchsorted(owner, np.arange(len(self.data) + 1)), []
         for i, data in enumerate(self.data):
