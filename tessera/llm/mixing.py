@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators import relational
 from tessera.session import work_path
 from tessera.sources.report import staged
 from tessera.sources.tables import read_table
@@ -123,11 +124,18 @@ def mixed_sizes(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("epochs")).alias("taken"), "source", "epochs")
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, seed: int = 7, **options) -> DataFrame:
     """The rows of `docs` as the mix takes them: repeated for each epoch, left
-    out where it takes none. Columns stay as they are."""
-    takes = (mix(docs, **options).filter("epochs > 0")
-             .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.max("epochs").alias("_epochs")))
-    joined = docs.withColumn("_text_hash", F.xxhash64("text")).join(
-        takes, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")))
-    return joined.withColumn("_epoch", F.explode(F.sequence(F.lit(1), F.col("_epochs")))).select(*docs.columns)
+    out where it takes none. Columns stay as they are, whatever their names.
+
+    Rows that are equal in id, text and source can't be told apart: together
+    they are taken as often as the mix says, each about equally often."""
+    key = ["doc_id", "text_hash", "source"]
+    takes = mix(docs, seed=seed, **options).groupBy(*key).agg(F.avg("epochs").alias("epochs")).filter("epochs > 0")
+    # drawn as the rows are read, so that a task that runs again draws the same
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id"), F.xxhash64("text").alias("text_hash"), "source",
+                       F.rand(seed).alias("draw"))
+    taken = relational.null_safe_join(rows, takes, key)
+    times = (F.floor("epochs") + (F.col("draw") < F.col("epochs") - F.floor("epochs")).cast("int")).cast("int")
+    return taken.withColumn("times", times).filter("times > 0").select(
+        "row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")

@@ -75,3 +75,18 @@ def test_key_ranges_stay_small_for_all_weights(spark):
     for weight in (0.1, 1.0, 50.0):
         largest = keys.groupBy(key_range(F.col("key") / weight)).count().agg(F.max("count")).first()[0]
         assert largest <= 30
+
+
+def test_copies_in_two_sources_keep_their_own_counts(spark):
+    rows = [(i, "ten words make the text of every one of them", s, 0, "r") for i in range(200) for s in "ab"]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, times int, row string")
+    targets = {r.source: r.target for r in mix(docs).select("source", "target").distinct().collect()}
+    taken = {r.source: 10 * r["count"] for r in mixed_documents(docs).groupBy("source").count().collect()}
+    assert all(abs(taken[s] - targets[s]) <= 10 for s in "ab")
+
+
+def test_repeated_rows_share_their_draws(spark):
+    docs = spark.createDataFrame([(1, "two words", "a")] * 1000 + [(2, "two words", "b")] * 1000, SCHEMA)
+    for r in mixed_documents(docs, budget_share=0.75).groupBy("source").count().collect():
+        want = mix(docs, budget_share=0.75).filter(F.col("source") == r.source).agg(F.sum("epochs")).first()[0]
+        assert abs(r["count"] - want) < 100
