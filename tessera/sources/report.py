@@ -9,6 +9,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import work_path
+
 
 def write_report(tables: Mapping[str, DataFrame], path: str, fmt: str = "parquet",
                  mode: str = "errorifexists", options: Mapping[str, str] | None = None,
@@ -68,3 +70,24 @@ def staged(df: DataFrame, path: str) -> DataFrame:
     at the written files."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class Scratch:
+    """Written tables that only one computation needs. The folder is the
+    object's own, made under the shared working folder, and goes at the end of
+    the `with` block: nothing read from it may be used after that."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._path, self._tables = spark, work_path(spark, name), 0
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """`df` written and read back."""
+        self._tables += 1
+        return staged(df, f"{self._path}/{self._tables}")
+
+    def __exit__(self, *_) -> None:
+        folder = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._path)
+        folder.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
