@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import work_path
-from tessera.sources.report import staged
+from tessera.sources.report import Scratch, staged
 from tessera.sources.tables import read_table
 
 #: Words per shingle, and the share of words left alone from which two texts are
@@ -133,11 +133,11 @@ def near(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> bool:
     return common >= max(map(len, grams)) - SHINGLE * limit and within_edits(a.tolist(), b.tolist(), limit)
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """(node, root) for the nodes of `links` (a, b): root is the smallest node
     that is connected. Stars are hung from smaller and smaller nodes until
     nothing changes; each round is a written table."""
-    spark, seen = links.sparkSession, None
+    seen = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("root"))
@@ -147,7 +147,7 @@ def components(links: DataFrame) -> DataFrame:
         links = down.join(least, "a").select(F.explode(F.array(
             F.struct("a", F.col("root").alias("b")), F.struct(F.col("b").alias("a"), F.col("root").alias("b")))).alias("x")) \
             .select("x.*").filter("a != b").distinct()
-        links = staged(links, work_path(spark, "components"))
+        links = scratch.keep(links)
         state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
@@ -162,10 +162,10 @@ def bucketed(texts: DataFrame, length: int, order: int = 0) -> DataFrame:
     key = F.transform(at, lambda places: F.xxhash64(F.transform(places, lambda i: F.get("sketches", i))))
     keyed = texts.select("text_id", F.explode(key if length > 1 else F.col("sketches")).alias("key"))
     buckets = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min_by("text_id", F.xxhash64(F.lit(order), "text_id")).alias("head"))
-    return staged(keyed.join(buckets.filter("n > 1").drop("n"), "key"), work_path(texts.sparkSession, "buckets"))
+    return keyed.join(buckets.filter("n > 1").drop("n"), "key")
 
 
-def linked(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
+def linked(pairs: DataFrame, words: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
     """The pairs (a, b) that are near copies, by their `words` (text_id, words)."""
     def accepted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = lambda data: np.frombuffer(data, "<u4").astype(np.uint64)
@@ -173,10 +173,10 @@ def linked(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
             yield batch.loc[[near(hashes(x), hashes(y), similarity) for x, y in zip(batch.words, batch.other)], ["a", "b"]]
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
-    words = staged(words.join(involved, "text_id").dropDuplicates(["text_id"]), work_path(pairs.sparkSession, "words"))
+    words = scratch.keep(words.join(involved, "text_id").dropDuplicates(["text_id"]))
     both = (pairs.join(words.withColumnRenamed("text_id", "a"), "a")
             .join(words.withColumnsRenamed({"text_id": "b", "words": "other"}), "b"))
-    return staged(both.select("a", "b", "words", "other").mapInPandas(accepted, "a long, b long"), work_path(pairs.sparkSession, "links"))
+    return scratch.keep(both.select("a", "b", "words", "other").mapInPandas(accepted, "a long, b long"))
 
 
 def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -201,26 +201,28 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
                                     "sketches": [sketches(shingles(w)) if len(w) else [] for w in words],
                                     "words": [(w >> np.uint64(32)).astype("<u4").tobytes() for w in words]})
 
-    ids = staged(docs.mapInPandas(sketched, "doc_id long, text_id long, sketches array<long>, words binary"), work_path(spark, "sketches"))
-    texts = ids.select("text_id", "sketches").dropDuplicates(["text_id"]).filter(F.size("sketches") > 0)
-    roots = spark.createDataFrame([], "node long, root long")
-    compared = links = spark.createDataFrame([], "a long, b long")
-    for order, length in enumerate(KEY_LENGTHS):
-        members = bucketed(texts, length, order)
-        pairs = rooted(rooted(members, roots, "text_id", "_of"), roots, "head", "_head").filter("_of != _head").select(
-            F.greatest("text_id", "head").alias("a"), F.least("text_id", "head").alias("b")).distinct()
-        pairs = staged(pairs.join(compared, ["a", "b"], "left_anti"), work_path(spark, "pairs"))
-        compared = compared.unionByName(pairs)
-        links = links.unionByName(linked(pairs, ids.select("text_id", "words"), similarity))
-        roots = components(links)
-        mixed = rooted(members, roots, "text_id", "_of").groupBy("key").agg(F.min("_of").alias("_least"), F.max("_of").alias("_most"))
-        again = members.join(mixed.filter("_least < _most").select("key"), "key").select("text_id").distinct()
-        texts = staged(texts.join(again, "text_id"), work_path(spark, "mixed"))
-        if texts.isEmpty():
-            break
-    rows = rooted(ids.select("doc_id", "text_id"), roots, "text_id", "root")
-    groups = rows.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
-    return rows.join(groups, "root").select("doc_id", "text_id", "root", "class_id", "class_size")
+    with Scratch(spark, "near-copies") as scratch:
+        ids = scratch.keep(docs.mapInPandas(sketched, "doc_id long, text_id long, sketches array<long>, words binary"))
+        texts = ids.select("text_id", "sketches").dropDuplicates(["text_id"]).filter(F.size("sketches") > 0)
+        roots = spark.createDataFrame([], "node long, root long")
+        compared = links = spark.createDataFrame([], "a long, b long")
+        for order, length in enumerate(KEY_LENGTHS):
+            members = scratch.keep(bucketed(texts, length, order))
+            pairs = rooted(rooted(members, roots, "text_id", "_of"), roots, "head", "_head").filter("_of != _head").select(
+                F.greatest("text_id", "head").alias("a"), F.least("text_id", "head").alias("b")).distinct()
+            pairs = scratch.keep(pairs.join(compared, ["a", "b"], "left_anti"))
+            compared = compared.unionByName(pairs)
+            links = links.unionByName(linked(pairs, ids.select("text_id", "words"), similarity, scratch))
+            roots = components(links, scratch)
+            mixed = rooted(members, roots, "text_id", "_of").groupBy("key").agg(F.min("_of").alias("_least"), F.max("_of").alias("_most"))
+            again = members.join(mixed.filter("_least < _most").select("key"), "key").select("text_id").distinct()
+            texts = scratch.keep(texts.join(again, "text_id"))
+            if texts.isEmpty():
+                break
+        rows = rooted(ids.select("doc_id", "text_id"), roots, "text_id", "root")
+        groups = rows.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
+        found = rows.join(groups, "root").select("doc_id", "text_id", "root", "class_id", "class_size")
+        return staged(found, work_path(spark, "near-copy-classes"))
 
 
 def rooted(df: DataFrame, roots: DataFrame, text: str, name: str) -> DataFrame:
