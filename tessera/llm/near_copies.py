@@ -77,7 +77,7 @@ def sketches(grams: np.ndarray) -> np.ndarray:
     """The sketches under which a text meets its near copies: of each of several
     orders of the shingles the first two, as they follow each other in the text."""
     factors, out = _mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * _ODD) | np.uint64(1), []
-    for some in np.array_split(factors, min(SKETCHES, len(grams) * SKETCHES // 4_000_000 + 1)):
+    for some in np.array_split(factors, min(SKETCHES, len(grams) * SKETCHES // 250_000 + 1)):
         values, each = _mix(grams * some[:, None]), np.arange(len(some))
         places = np.empty((PER_SKETCH, len(some)), np.int64)
         for i in range(PER_SKETCH):
@@ -194,8 +194,8 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
     def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                some = batch[at:at + 500]
+            for at in range(0, len(batch), 100):
+                some = batch[at:at + 100]
                 words = word_hashes(list(some.text))
                 yield pd.DataFrame({"doc_id": some.doc_id.astype("Int64"), "text_id": some.text_id,
                                     "sketches": [sketches(shingles(w)) if len(w) else [] for w in words],
