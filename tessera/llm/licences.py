@@ -2,8 +2,9 @@
 
 In texts that speak of licences, every run of words is compared with the licence
 templates of its length by the cosine of their TF-IDF vectors, so it doesn't matter
-how a notice is wrapped or commented. An SPDX tag names its licence itself. Files without a notice of their
-own take the licence of the nearest directory above them that has a licence file."""
+how a notice is wrapped or commented. An SPDX tag names its licence itself. Files
+without a notice of their own take the licence of the nearest directory above them
+that has a licence file."""
 
 from __future__ import annotations
 
