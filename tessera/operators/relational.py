@@ -55,21 +55,15 @@ def most_common(df: DataFrame, c: str, name: str = "n_rows") -> DataFrame:
 
 
 def expand_counts(df: DataFrame, count_col: str, index: str = "_copy", chunk: int = 100_000) -> DataFrame:
-    """Repeat each row `count_col` times, adding a 0-based copy index. Large groups
-    are first cut into chunks and spread over tasks, so one hot group of copies
-    is not rebuilt by a single task."""
-    small = (df.filter(F.col(count_col) <= chunk)
-             .withColumn(index, F.explode(F.sequence(F.lit(0), F.col(count_col) - 1))))
-    big = (df.filter(F.col(count_col) > chunk)
-           .withColumn("_chunk", F.explode(F.sequence(
-               F.lit(0).cast("long"), F.floor((F.col(count_col) - 1) / chunk))))
-           .repartition(F.col("_chunk"), F.xxhash64(*[c for c in df.columns if c != count_col]))
-           .withColumn(index, F.explode(F.sequence(
-               F.col("_chunk") * chunk,
-               F.least(F.col("_chunk") * chunk + chunk, F.col(count_col)) - 1)))
-           .drop("_chunk"))
-    small = small.withColumn(index, F.col(index).cast("long"))
-    return small.unionByName(big)
+    """Repeat each row `count_col` times, adding a 0-based copy index. Rows are
+    first cut into chunks of copies, which are spread over tasks, so one hot
+    group of copies is not rebuilt by a single task."""
+    chunks = df.withColumn("_chunk", F.explode(F.sequence(
+        F.lit(0).cast("long"), F.floor((F.col(count_col) - 1) / chunk))))
+    first = F.col("_chunk") * chunk
+    return (chunks.repartition(F.col("_chunk"), F.xxhash64(*[c for c in df.columns if c != count_col]))
+            .withColumn(index, F.explode(F.sequence(first, F.least(first + chunk, F.col(count_col)) - 1)))
+            .drop("_chunk"))
 
 
 def flag_repeats(df: DataFrame, flag: str = "is_repeat") -> DataFrame:
