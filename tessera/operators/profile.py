@@ -12,6 +12,9 @@ from pyspark.sql import types as T
 from tessera.operators import relational
 from tessera.operators.stats import exact_quantiles
 
+#: Average number of rows that one task compares when repeats are counted.
+ROWS_PER_TASK = 500_000
+
 
 def is_missing(c: str, dtype: T.DataType) -> Column:
     """Null, or NaN for floating columns."""
@@ -78,8 +81,14 @@ def dropna_impact(df: DataFrame) -> DataFrame:
 
 
 def duplicate_report(df: DataFrame) -> DataFrame:
-    """Rows before and after removing exact repeats, and how many rows repeat."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_k"))
+    """Rows before and after removing exact repeats, and how many rows repeat.
+
+    Most rows are distinct, so counting them where they are read would keep whole
+    files in memory. They are dealt by their hash first, to as many tasks as the
+    table needs; copies of a row meet in one task, which keeps one of them."""
+    tasks = df.count() // ROWS_PER_TASK + df.sparkSession.sparkContext.defaultParallelism
+    slices = df.withColumn("_slice", F.pmod(F.xxhash64(*df.columns), F.lit(16 * tasks)))
+    per_row = slices.repartition(tasks, "_slice").groupBy("_slice", *df.columns).agg(F.count(F.lit(1)).alias("_k"))
     return per_row.agg(
         F.coalesce(F.sum("_k"), F.lit(0)).cast("long").alias("n_rows"),
         F.count(F.lit(1)).cast("long").alias("n_distinct"),

@@ -1,10 +1,13 @@
 """Approximate figures, trend projection, samples and repeats over hand-made rows."""
 
 import datetime as dt
+import math
+import re
+from collections import Counter
 
 import pytest
 
-from tessera.operators import relational
+from tessera.operators import profile, relational
 from tessera.plans import performance, volume
 from tessera.sources.tables import SCHEMAS
 
@@ -52,3 +55,16 @@ def test_repeated_rows_come_back_in_chunks(spark):
     assert got == [("None", i) for i in range(3)] + [("a", 0)] + [("b", i) for i in range(7)]
     flags = relational.flag_repeats(df.drop("k").unionByName(df.drop("k"))).groupBy("x").agg({"is_repeat": "count", "x": "max"})
     assert {r[1] for r in flags.collect()} == {2}
+
+
+def test_repeats_are_counted_in_parts_that_follow_the_table(spark, monkeypatch):
+    day = dt.datetime(2025, 3, 1)
+    rows = [(f"F{i % 7}", float(i % 900), day, "t") for i in range(1000)]
+    rows += [("F", 0.0, day, "t"), ("F", -0.0, day, "t"), (None, math.nan, day, None), (None, math.nan, day, None), (None, None, day, None)]
+    df = spark.createDataFrame(rows, SCHEMAS["volume_facts"])
+    monkeypatch.setattr(profile, "ROWS_PER_TASK", 10)
+    got = profile.duplicate_report(df)
+    copies = Counter(r[:2] for r in rows[:1000])
+    assert tuple(got.first()) == (1005, len(copies) + 3, 1002 - len(copies), sum(n > 1 for n in copies.values()) + 2)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"RepartitionByExpression .*, 1\d\d\b", plan)  # 1005 rows in tasks of 10
