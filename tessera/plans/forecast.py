@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tessera.functions import rules
 from tessera.functions import time as tm
 from tessera.operators import profile, stats
+from tessera.session import work_path
+from tessera.sources.report import staged
 from tessera.sources.tables import Tables
 
 # Forecasts count strictly after this moment.
@@ -23,6 +25,8 @@ RECENT_DAYS = 7
 # Percentage tolerance of an aligned forecast.
 TOLERANCE = 5.0
 FORECAST_VALUES = ("forecast_value_a", "forecast_value_b", "actual_value_a", "actual_value_b")
+# Average number of rows of the incident report that one task makes.
+REPORT_ROWS_PER_TASK = 2_000_000
 RUN_KEY = ("facility_id", "country", "facility_type", "process_name", "process_group", "start_time", "end_time")
 
 
@@ -245,15 +249,38 @@ FROM (SELECT DISTINCT event_id, event_date, facility_id, category, root_cause, s
 
 def incident_report(daily: DataFrame, runs: DataFrame, incidents: DataFrame) -> DataFrame:
     """Forecast accuracy per facility-day with that day's downtime runs and
-    approved incidents attached by two left joins, keeping the fan-out of both."""
+    approved incidents attached by two left joins, keeping the fan-out of both.
+
+    The report has a row for every pair of run and incident, far more than its
+    inputs. So the second join is dealt by the rows it will make: to more tasks the
+    longer the report is, and a facility-day with very many pairs to several."""
+    spark = daily.sparkSession
     d = runs.select(F.col("facility_id").alias("_df"), F.col("event_date").alias("_dd"), "total_downtime_minutes",
                     F.col("total_hours").alias("downtime_total_hours"))
     i = incidents.select(F.col("facility_id").alias("_if"), F.col("incident_date").alias("_id"), "affected_units")
-    j = daily.join(d, (daily["facility_id"] == d["_df"]) & (daily["forecast_date"] == d["_dd"]), "left")
-    j = j.join(i, (j["facility_id"] == i["_if"]) & (j["forecast_date"] == i["_id"]), "left")
-    return j.select("forecast_date", "region", "facility_id", "forecast_b_pct_diff", "forecast_a_pct_diff",
-                    "forecast_b_alignment_status", "forecast_a_alignment_status", "total_downtime_minutes",
-                    "downtime_total_hours", "affected_units")
+    j = daily.join(d, (daily["facility_id"] == d["_df"]) & (daily["forecast_date"] == d["_dd"]), "left").select(
+        "forecast_date", "region", "facility_id", "forecast_b_pct_diff", "forecast_a_pct_diff",
+        "forecast_b_alignment_status", "forecast_a_alignment_status", "total_downtime_minutes", "downtime_total_hours")
+    j, i = staged(j, work_path(spark, "forecast-downtime")), staged(i, work_path(spark, "forecast-incidents"))
+
+    pairs = j.groupBy("facility_id", "forecast_date").agg(F.count(F.lit(1)).alias("_n")).join(
+        i.groupBy("_if", "_id").agg(F.count(F.lit(1)).alias("_m")),
+        (F.col("facility_id") == F.col("_if")) & (F.col("forecast_date") == F.col("_id"))).select(
+        F.col("_if").alias("_pf"), F.col("_id").alias("_pd"), (F.col("_n") * F.col("_m")).alias("_pairs"))
+    tasks = (pairs.agg(F.sum("_pairs")).first()[0] or 0) // REPORT_ROWS_PER_TASK + spark.sparkContext.defaultParallelism
+    large = pairs.filter(F.col("_pairs") > REPORT_ROWS_PER_TASK).withColumn(
+        "_parts", F.ceil(F.col("_pairs") / REPORT_ROWS_PER_TASK)).drop("_pairs")
+    parts = F.coalesce("_parts", F.lit(1).cast("long"))
+    # rows of the first join are dealt to the parts of their day, and every part has all incidents
+    j = (j.withColumn("_row", F.monotonically_increasing_id())
+         .join(large, (F.col("facility_id") == F.col("_pf")) & (F.col("forecast_date") == F.col("_pd")), "left")
+         .withColumn("_part", F.pmod("_row", parts)).drop("_row", "_pf", "_pd", "_parts")
+         .repartition(tasks, "facility_id", "forecast_date", "_part"))
+    i = (i.join(large, (F.col("_if") == F.col("_pf")) & (F.col("_id") == F.col("_pd")), "left")
+         .select("_if", "_id", "affected_units", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("_ip"))
+         .repartition(tasks, "_if", "_id", "_ip"))
+    same = (F.col("facility_id") == F.col("_if")) & (F.col("forecast_date") == F.col("_id")) & (F.col("_part") == F.col("_ip"))
+    return j.join(i, same, "left").drop("_part", "_if", "_id", "_ip")
 
 
 def forecast_incident_report(spark: SparkSession, root: str) -> DataFrame:
