@@ -12,6 +12,8 @@ from tessera.sources.tables import SCHEMAS, Tables
 
 VOLUME_COLUMNS = ("facility_id", "volume_metric", "metric_date", "metric_type")
 CLEAN_SCHEMA = SCHEMAS["volume_facts"] + ", load_date date"
+#: Average number of new and stored rows that one task compares.
+ROWS_PER_TASK = 500_000
 QUARANTINE_SCHEMA = SCHEMAS["volume_facts"] + ", reasons array<string>, batch_id string"
 
 
@@ -27,6 +29,25 @@ def rule_failures(raw: DataFrame, known: DataFrame) -> DataFrame:
     return j.select(*VOLUME_COLUMNS, F.filter(reasons, lambda r: r.isNotNull()).alias("reasons"))
 
 
+def new_rows(valid: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """The distinct rows of `valid` that `existing` doesn't have, with their load_date.
+
+    Both are exchanged once, by ranges of time, and compared where they meet: each
+    task then holds few days, whose files it can write, and a day with a large
+    share of the rows is split among several."""
+    spark = valid.sparkSession
+    rows, count = valid.select(*VOLUME_COLUMNS, F.lit(False).alias("_old")), valid.count()
+    if existing is not None:
+        # at most one row per calendar day, so the stored rows needn't move for this
+        days = F.broadcast(valid.select(F.to_date("metric_date").alias("load_date")).distinct())
+        stored = relational.null_safe_join(existing, days, ["load_date"], "left_semi")
+        rows, count = rows.unionByName(stored.select(*VOLUME_COLUMNS, F.lit(True).alias("_old"))), count + existing.count()
+    tasks = count // ROWS_PER_TASK + spark.sparkContext.defaultParallelism
+    return (rows.repartitionByRange(tasks, "metric_date", "facility_id", "metric_type")
+            .groupBy(*VOLUME_COLUMNS).agg(F.max("_old").alias("_old")).filter(~F.col("_old"))
+            .select(*VOLUME_COLUMNS, F.to_date("metric_date").alias("load_date")))
+
+
 def ingest_batch(spark: SparkSession, raw: DataFrame, facilities: DataFrame, target: str, batch_id: str) -> None:
     """Validate one delivery and add its new distinct valid rows to `target`.
 
@@ -36,21 +57,11 @@ def ingest_batch(spark: SparkSession, raw: DataFrame, facilities: DataFrame, tar
     a batch, or delivering rows twice, adds nothing."""
     checked = rule_failures(raw, facilities)
     write_quarantine(checked, target, batch_id)
-    valid = (checked.filter(F.size("reasons") == 0).select(*VOLUME_COLUMNS).distinct()
-             .withColumn("load_date", F.to_date("metric_date")))
-    new = valid
-    if path_exists(spark, f"{target}/data"):
-        existing = spark.read.schema(CLEAN_SCHEMA).parquet(f"{target}/data")
-        days = valid.select("load_date").distinct()
-        existing = relational.null_safe_join(existing, days, ["load_date"], "left_semi").select(*VOLUME_COLUMNS)
-        new = relational.null_safe_join(valid, existing.withColumn("_old", F.lit(1)), list(VOLUME_COLUMNS), "left")
-        # an append lists the table's files when it is planned and only adds new
-        # ones, so the rows can be computed from the table being appended to
-        new = new.filter(F.col("_old").isNull()).drop("_old")
-    # rebalance on the partition column: adaptive execution sizes the files of
-    # each day and splits a day that holds a large share of the rows
-    (new.hint("rebalance", "load_date").write.mode("append").partitionBy("load_date")
-     .parquet(f"{target}/data"))
+    # an append lists the table's files when it is planned and only adds new
+    # ones, so the rows can be computed from the table being appended to
+    existing = read_clean(spark, target) if path_exists(spark, f"{target}/data") else None
+    new = new_rows(checked.filter(F.size("reasons") == 0), existing)
+    new.write.mode("append").partitionBy("load_date").parquet(f"{target}/data")
 
 
 def write_quarantine(checked: DataFrame, target: str, batch_id: str) -> None:
