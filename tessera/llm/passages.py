@@ -190,12 +190,13 @@ def _earlier(runs: pd.DataFrame) -> pd.DataFrame:
         kind="earlier", payload=[np.packbits(least[a] < p).tobytes() for a, p in zip(at, places)])
 
 
-def without_repeats(docs: DataFrame, kept: Callable[[Column], Column] = lambda c: c) -> DataFrame:
+def without_repeats(docs: DataFrame, kept: Callable[[Column], Column] = lambda c: c, row: Column | None = None) -> DataFrame:
     """Remove from each row of `docs` (doc_id, text) what an earlier document has.
 
     Returns doc_id, text_id (hash of the text), n_bytes, n_removed, n_spans
     (runs of removed bytes) and kept, the remaining UTF-8 bytes, or what the
-    function `kept` makes of the column that holds them. Strings are
+    function `kept` makes of the column that holds them; also row, the value of
+    that expression over `docs` where one is given. Strings are
     judged on the texts as given. Null texts count as empty; rows without an id
     come after all others; rows with equal ids don't take from each other. Texts
     below PASSAGE bytes stay whole. An empty table gives an empty result."""
@@ -204,7 +205,7 @@ def without_repeats(docs: DataFrame, kept: Callable[[Column], Column] = lambda c
     total = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
     shards, parts = total // SHARD_BYTES + 1, total // RANGE_BYTES + 32
     rows = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(2 ** 63 - 1)).alias("place"),
-                       F.xxhash64(text).alias("text_id"), text.alias("text"))
+                       F.xxhash64(text).alias("text_id"), text.alias("text"), *([] if row is None else [row.alias("row")]))
     shard = F.pmod(F.xxhash64("place", "text_id"), F.lit(shards)).cast("int").alias("shard")
     texts = rows.select(shard, "place", "text_id", "text")
     firsts = rows.groupBy("text_id").agg(F.min("place").alias("place"))
@@ -225,12 +226,12 @@ def without_repeats(docs: DataFrame, kept: Callable[[Column], Column] = lambda c
     cleaned = each([taken, repeated, earlier], "cleaned", "shard int, text_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     # texts are turned into what is asked for before they are exchanged
     cleaned = cleaned.select("text_id", "n_bytes", "n_removed", "n_spans", kept(F.col("kept")).alias("kept"))
-    copies = rows.select("doc_id", "place", "text_id").join(firsts.withColumnRenamed("place", "_first"), "text_id")
+    copies = rows.drop("text").join(firsts.withColumnRenamed("place", "_first"), "text_id")
     whole = (F.col("place") > F.col("_first")) & (F.col("n_bytes") >= PASSAGE)
     return copies.join(cleaned, "text_id").select(
         "doc_id", "text_id", "n_bytes", F.when(whole, F.col("n_bytes")).otherwise(F.col("n_removed")).alias("n_removed"),
         F.when(whole, F.lit(1)).otherwise(F.col("n_spans")).cast("long").alias("n_spans"),
-        F.when(whole, kept(F.lit(b""))).otherwise(F.col("kept")).alias("kept"))
+        F.when(whole, kept(F.lit(b""))).otherwise(F.col("kept")).alias("kept"), *([] if row is None else ["row"]))
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:
@@ -245,18 +246,16 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     table has it. Characters cut in half are dropped."""
     @F.pandas_udf("string")
     def readable(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda b: bytes(b).decode("utf-8", "ignore"))
-
-    # whole texts aren't exchanged again; of a later copy nothing is left
-    changed = without_repeats(docs, lambda kept: F.when(F.col("n_removed") > 0, kept)).filter("n_removed > 0")
-    left = (changed.select(F.col("doc_id").alias("of"), "text_id", readable(F.coalesce("kept", F.lit(b""))).alias("left"))
-            .dropDuplicates(["of", "text_id"]))
-    # the row travels as one column, so none of its names can clash
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"),
-                       F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"))
-    joined = rows.join(left, F.col("id").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("text_id")), "left")
-    joined = joined.filter(F.col("left").isNull() | F.col("left").rlike(r"\S"))
-    changed = {"text": F.coalesce("left", "row.text")}
+        return kept.map(lambda b: bytes(b).decode("utf-8", "ignore"), na_action="ignore")
+
+    # the other columns travel as one, so none of their names can clash; a text
+    # comes back with its remaining bytes and isn't exchanged a second time
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    found = without_repeats(docs, row=F.struct(others, F.col("text").isNull().alias("no_text")))
+    cut = F.col("n_removed") > 0
+    found = found.select("row", cut.alias("cut"), F.coalesce(readable(F.when(cut, F.col("kept"))), F.col("kept").cast("string")).alias("left"))
+    found = found.filter(~F.col("cut") | F.col("left").rlike(r"\S"))
+    changed = {"text": F.when(~F.col("row.no_text"), F.col("left"))}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("left").isNull(), F.col("row.n_chars")).otherwise(F.length("left")).cast(docs.schema["n_chars"].dataType)
-    return joined.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
+        changed["n_chars"] = F.when(F.col("cut"), F.length("left")).otherwise(F.col("row.others.n_chars")).cast(docs.schema["n_chars"].dataType)
+    return found.select(*[changed.get(c, F.col("row.others")[c]).alias(c) for c in docs.columns])

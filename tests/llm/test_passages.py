@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import numpy as np
 from hypothesis import given, settings
@@ -88,3 +89,10 @@ def test_columns_of_any_name(spark):
     docs = spark.createDataFrame([(1, passage, 1, "x"), (2, passage + " and more", 2, None)], "doc_id long, text string, left int, row string")
     got = sorted(tuple(r) for r in without_repeated_passages(docs).collect())
     assert got == [(1, passage, 1, "x"), (2, " and more", 2, None)]
+
+
+def test_rows_are_joined_only_where_their_texts_come_back(spark):
+    docs = spark.createDataFrame([(i, f"{i} " * 40, 80) for i in range(40)], "doc_id long, text string, n_chars int")
+    plan = without_repeated_passages(docs)._jdf.queryExecution().optimizedPlan().toString()
+    # first owners and remaining texts, by the same key; a third join would exchange all texts again
+    assert len(re.findall(r"Join \w+", plan)) == 2
