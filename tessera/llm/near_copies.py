@@ -208,14 +208,16 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         compared = links = spark.createDataFrame([], "a long, b long")
         for order, length in enumerate(KEY_LENGTHS):
             members = scratch.keep(bucketed(texts, length, order))
-            pairs = rooted(rooted(members, roots, "text_id", "_of"), roots, "head", "_head").filter("_of != _head").select(
-                F.greatest("text_id", "head").alias("a"), F.least("text_id", "head").alias("b")).distinct()
+            # texts of one class have few heads in many buckets, so each pair counts once
+            apart = scratch.keep(unlike(members.filter("text_id != head").select("text_id", "head").distinct(), roots))
+            pairs = apart.select(F.greatest("text_id", "head").alias("a"), F.least("text_id", "head").alias("b")).distinct()
             pairs = scratch.keep(pairs.join(compared, ["a", "b"], "left_anti"))
             compared = compared.unionByName(pairs)
             links = links.unionByName(linked(pairs, ids.select("text_id", "words"), similarity, scratch))
             roots = components(links, scratch)
-            mixed = rooted(members, roots, "text_id", "_of").groupBy("key").agg(F.min("_of").alias("_least"), F.max("_of").alias("_most"))
-            again = members.join(mixed.filter("_least < _most").select("key"), "key").select("text_id").distinct()
+            # a bucket holds several classes where a text isn't in the class of its head
+            mixed = members.join(unlike(apart, roots), ["text_id", "head"], "left_semi").select("key").distinct()
+            again = members.join(mixed, "key").select("text_id").distinct()
             texts = scratch.keep(texts.join(again, "text_id"))
             if texts.isEmpty():
                 break
@@ -231,6 +233,12 @@ def rooted(df: DataFrame, roots: DataFrame, text: str, name: str) -> DataFrame:
     return df.join(found, text, "left").withColumn(name, F.coalesce(name, text))
 
 
+def unlike(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The `pairs` (text_id, head) that are not in one class."""
+    both = rooted(rooted(pairs, roots, "text_id", "_of"), roots, "head", "_head")
+    return both.filter("_of != _head").select("text_id", "head")
+
+
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
     """The class of near copies of every document of the corpus."""
     return classes(read_table(spark, root, "documents")).select("doc_id", "class_id", "class_size")

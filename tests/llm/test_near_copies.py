@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from tessera.llm import near_copies
 from tessera.llm.near_copies import bucketed, classes, near, one_per_class, shingles, sketches, within_edits, word_hashes
 
 
@@ -135,3 +136,19 @@ def test_texts_around_a_common_passage(spark):
 def test_columns_of_any_name(spark):
     docs = spark.createDataFrame([(1, "a b c", 7, 8, None), (2, "a b c", 9, 9, "x")], "doc_id long, text string, _doc_id int, _text_id int, row string")
     assert [tuple(r) for r in one_per_class(docs).collect()] == [(1, "a b c", 7, 8, None)]
+
+
+def test_a_large_class_is_joined_by_its_pairs_and_not_by_its_buckets(spark, monkeypatch):
+    rng, rows, counts, plain = random.Random(11), [], [], near_copies.rooted
+    for i in range(200):
+        words = [f"w{j}" for j in range(300)]
+        words[rng.randrange(300)] = f"new{i}"
+        rows.append((i, " ".join(words)))
+
+    def counted(df, roots, text, name):
+        counts.append(df.count())
+        return plain(df, roots, text, name)
+
+    monkeypatch.setattr(near_copies, "rooted", counted)
+    assert {r.class_id for r in classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == {0}
+    assert max(counts) < 12 * len(rows)  # each text lies in about 32 buckets
