@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +34,12 @@ _SPACE, _LITERAL = "▁", "\udc81"
 #: longer one has an agenda of its own, whose cost grows with its length only.
 _ROW = 40
 #: Rows merged at once, and the rank of a pair that can't be merged.
-_ROWS, _NEVER = 20_000, np.iinfo(np.int64).max
+_ROWS, _NEVER = 4_000, np.iinfo(np.int64).max
+
+#: Bytes of text encoded at once, and words that a coder remembers: what a worker
+#: holds follows these, not the number or length of the documents it has met. Most
+#: words beyond these are rare, so a larger table saves little.
+_SLICE, _WORDS = 1 << 19, 200_000
 
 
 def occurrences(keys: Iterable[int], counts: np.ndarray) -> np.ndarray:
@@ -63,7 +69,7 @@ class PieceCoder:
         self._texts = {i: p.replace(_SPACE, " ").encode() for p, i in self._ids.items()}
         self._texts |= {i: bytes([b]) for b, i in enumerate(self._bytes)}
         self._cut, self._seed = int(dropout * 2 ** 32), seed
-        self._table = WordCodes(self._plain)
+        self._table = WordCodes(self._plain, limit=_WORDS)
         # Symbols are numbered by rank; characters that only occur inside pieces follow.
         symbols = self._ranks | {c: len(ordered) + i for i, c in enumerate(sorted(set("".join(ordered)) - self._ranks.keys()))}
         self._of_char = np.full(0x110000, -1)
@@ -247,6 +253,14 @@ def _with_gaps(parts: list[str]) -> list[str]:
     return [*out, gap + parts[-1]]
 
 
+def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Where each slice of `texts` starts and its number of rows. After its first
+    text a slice has less than _SLICE bytes."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    starts = np.flatnonzero(np.diff(ends // _SLICE, prepend=-1))
+    return zip(starts.tolist(), np.diff(starts, append=len(texts)).tolist())
+
+
 @lru_cache(maxsize=1)
 def _coder(*options) -> PieceCoder:
     """One coder per Python worker, so that its word table serves all its tasks."""
@@ -261,8 +275,8 @@ def encode_documents(docs: DataFrame, model_file: str, dropout: float = DROPOUT,
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(model_file, dropout, seed)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                doc_ids, texts, keys = batch.slice(at, 500).columns
+            for at, rows in slices(batch.column(1)):
+                doc_ids, texts, keys = batch.slice(at, rows).columns
                 ids, counts = coder.encode([t or "" for t in texts.to_pylist()], keys.to_pylist())
                 pieces = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), ids.astype(np.int32))
                 yield pa.RecordBatch.from_arrays([doc_ids, pa.array(counts.astype(np.int32)), pieces],

@@ -39,6 +39,7 @@ class WordCodes:
     def _clear(self) -> None:
         self._index = _Index()
         self._ids, self._starts, self._sizes = (np.empty(0, np.int64) for _ in range(3))
+        self._end = 0  # `_ids` has room after it, so that few additions copy the table
 
     def numbers(self, words: Iterable) -> list[int]:
         """The number of each word in the table, new ones included."""
@@ -59,8 +60,11 @@ class WordCodes:
         if len(new):
             words = self._index.keys_in_order
             found, sizes = self._encode([words[i] for i in (new // self._variants).tolist()], new % self._variants)
-            self._starts[new], self._sizes[new] = len(self._ids) + np.cumsum(sizes) - sizes, sizes
-            self._ids = np.concatenate([self._ids, found])
+            self._starts[new], self._sizes[new] = self._end + np.cumsum(sizes) - sizes, sizes
+            start, self._end = self._end, self._end + len(found)
+            if self._end > len(self._ids):
+                self._ids = np.concatenate([self._ids[:start], np.empty(self._end + start // 2 - start, np.int64)])
+            self._ids[start:self._end] = found
         sizes = self._sizes[slots]
         ends = np.cumsum(sizes)
         at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self._starts[slots] - ends + sizes, sizes)

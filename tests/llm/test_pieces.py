@@ -1,13 +1,16 @@
 """Merge dropout: lossless, repeatable, varied, and plain merging without it."""
 
 import os
+import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from tessera.llm.pieces import PieceCoder, encode_documents, occurrences
+from tessera.llm.pieces import PieceCoder, encode_documents, occurrences, slices
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 PLAIN, VARIED = PieceCoder(MODEL, dropout=0), PieceCoder(MODEL, dropout=0.3)
@@ -69,3 +72,18 @@ def test_each_occurrence_draws_its_own_skips():
 def test_repeated_documents_vary(spark):
     docs = spark.createDataFrame([(1, "unbelievable segmentation of words " * 20)] * 3, "doc_id long, text string")
     assert len({tuple(r.pieces) for r in encode_documents(docs, MODEL).collect()}) == 3
+
+
+def test_memory_follows_neither_the_length_of_documents_nor_their_number():
+    rng, coder = random.Random(3), PieceCoder(MODEL)
+    texts = pa.array([None, ""] + [" ".join(f"w{rng.randrange(10 ** 7)}" for _ in range(5000)) for _ in range(200)])
+    seen = []
+    tracemalloc.start()
+    for at, rows in slices(texts):
+        some = [t or "" for t in texts.slice(at, rows).to_pylist()]
+        ids, counts = coder.encode(some, range(at, at + rows))
+        assert len(counts) == rows and len(ids) == counts.sum()
+        seen += range(at, at + rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert seen == list(range(len(texts))) and peak < 250e6  # all at once: 680e6
