@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.session import work_path
@@ -30,6 +30,8 @@ SHINGLE, SIMILARITY = 5, 0.85
 SKETCHES, PER_SKETCH = 32, 2
 #: Sketches that make one key in each round, and the steps between them.
 KEY_LENGTHS, STEPS = (1, 1, 2, 3), (1, 2, 3, 5)
+#: Bits that tell which texts a step needs, at most 8 MB whatever the input, and bits per row of them.
+MARKS, MARKS_PER_ROW = 1 << 26, 1 << 15
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -161,8 +163,24 @@ def bucketed(texts: DataFrame, length: int, order: int = 0) -> DataFrame:
     at = F.array(*[F.array(*[F.lit((i + step * j) % SKETCHES) for j in range(length)]) for i, step in starts])
     key = F.transform(at, lambda places: F.xxhash64(F.transform(places, lambda i: F.get("sketches", i))))
     keyed = texts.select("text_id", F.explode(key if length > 1 else F.col("sketches")).alias("key"))
-    buckets = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min_by("text_id", F.xxhash64(F.lit(order), "text_id")).alias("head"))
-    return keyed.join(buckets.filter("n > 1").drop("n"), "key")
+    bucket = Window.partitionBy("key")
+    head = F.min_by("text_id", F.xxhash64(F.lit(order), "text_id")).over(bucket)
+    return keyed.select("key", "text_id", head.alias("head"), F.count(F.lit(1)).over(bucket).alias("n")).filter("n > 1").drop("n")
+
+
+def among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of `texts` whose text_id is in `wanted` (text_id, each once).
+
+    Texts are large and few of them are wanted, so most others are left out by a
+    bit of their id before the join exchanges any. (Spark would move a semi join
+    below that step.)"""
+    mark = F.pmod("text_id", F.lit(MARKS))
+    row, bit = F.floor(mark / MARKS_PER_ROW), mark % MARKS_PER_ROW
+    marks = wanted.groupBy(row.alias("_row")).agg(F.bitmap_construct_agg(bit).alias("_marks"))
+    byte = F.conv(F.hex(F.substring("_marks", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.call_function("getbit", byte, (bit % 8).cast("int")) == 1
+    likely = texts.withColumn("_row", row).join(F.broadcast(marks), "_row").filter(marked).select(*texts.columns)
+    return likely.join(wanted, "text_id")
 
 
 def linked(pairs: DataFrame, words: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
@@ -173,7 +191,7 @@ def linked(pairs: DataFrame, words: DataFrame, similarity: float, scratch: Scrat
             yield batch.loc[[near(hashes(x), hashes(y), similarity) for x, y in zip(batch.words, batch.other)], ["a", "b"]]
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
-    words = scratch.keep(words.join(involved, "text_id").dropDuplicates(["text_id"]))
+    words = scratch.keep(among(words, involved).dropDuplicates(["text_id"]))
     both = (pairs.join(words.withColumnRenamed("text_id", "a"), "a")
             .join(words.withColumnsRenamed({"text_id": "b", "words": "other"}), "b"))
     return scratch.keep(both.select("a", "b", "words", "other").mapInPandas(accepted, "a long, b long"))
@@ -213,12 +231,14 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
             pairs = apart.select(F.greatest("text_id", "head").alias("a"), F.least("text_id", "head").alias("b")).distinct()
             pairs = scratch.keep(pairs.join(compared, ["a", "b"], "left_anti"))
             compared = compared.unionByName(pairs)
-            links = links.unionByName(linked(pairs, ids.select("text_id", "words"), similarity, scratch))
+            found = linked(pairs, ids.select("text_id", "words"), similarity, scratch)
+            links = links.unionByName(found)
             roots = components(links, scratch)
             # a bucket holds several classes where a text isn't in the class of its head
-            mixed = members.join(unlike(apart, roots), ["text_id", "head"], "left_semi").select("key").distinct()
-            again = members.join(mixed, "key").select("text_id").distinct()
-            texts = scratch.keep(texts.join(again, "text_id"))
+            refused = apart.join(found, (F.greatest("text_id", "head") == found["a"]) & (F.least("text_id", "head") == found["b"]), "left_anti")
+            mixed = members.join(unlike(refused, roots), ["text_id", "head"], "left_semi").select("key").distinct()
+            again = scratch.keep(members.join(mixed, "key").select("text_id").distinct())
+            texts = scratch.keep(among(ids.select("text_id", "sketches"), again).dropDuplicates(["text_id"]))
             if texts.isEmpty():
                 break
         rows = rooted(ids.select("doc_id", "text_id"), roots, "text_id", "root")

@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from tessera.llm import near_copies
-from tessera.llm.near_copies import bucketed, classes, near, one_per_class, shingles, sketches, within_edits, word_hashes
+from tessera.llm.near_copies import among, bucketed, classes, near, one_per_class, shingles, sketches, within_edits, word_hashes
 
 
 def distance(a, b):
@@ -152,3 +152,12 @@ def test_a_large_class_is_joined_by_its_pairs_and_not_by_its_buckets(spark, monk
     monkeypatch.setattr(near_copies, "rooted", counted)
     assert {r.class_id for r in classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == {0}
     assert max(counts) < 12 * len(rows)  # each text lies in about 32 buckets
+
+
+def test_only_wanted_texts_are_exchanged(spark):
+    texts = spark.range(-3000, 3000).selectExpr("xxhash64(id) AS text_id", "id AS words")
+    wanted = spark.range(-3000, 4000, 7).selectExpr("xxhash64(id) AS text_id")
+    found = among(texts.unionByName(texts.limit(10)), wanted)
+    assert sorted({r.words for r in found.collect()}) == list(range(-3000, 3000, 7))
+    joins = [x for x in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in x]
+    assert len(joins) == 2 and "getbit" not in joins[0] and "_marks" in joins[1]  # the bits are looked up below the join of ids
